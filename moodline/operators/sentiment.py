@@ -64,6 +64,25 @@ def longest_sentence_class(scored: DataFrame, id_cols: Sequence[str]) -> DataFra
     return scored.groupBy(*id_cols).agg(F.max_by("sentiment_class", order).alias("sentiment_class"))
 
 
+def lexicon_features(df: DataFrame, id_cols: Sequence[str], text_col: str, word_weights: DataFrame) -> DataFrame:
+    """Score and class of every row's longest sentence: ids, lex_score, lex_class (0, 0 without sentences)."""
+    ids = list(id_cols)
+    s = df.select(*ids, F.posexplode_outer(sentence_array(text_col)).alias("sentence_idx", "sentence"))
+    s = s.withColumn("utf16_length", utf16_length("sentence"))
+    scored = score_sentences(s, ids, word_weights)
+    has = F.col("sentence_idx").isNotNull()
+    order = F.struct(F.col("utf16_length"), (-F.col("sentence_idx")).alias("neg_idx"))
+    doc = scored.groupBy(*ids).agg(
+        F.max_by(F.when(has, F.col("score")), order).alias("lex_score"),
+        F.max_by(F.when(has, F.col("sentiment_class")), order).alias("lex_class"),
+    )
+    return doc.select(
+        *ids,
+        F.coalesce("lex_score", F.lit(0)).cast("double").alias("lex_score"),
+        F.coalesce("lex_class", F.lit(0)).cast("double").alias("lex_class"),
+    )
+
+
 def score_texts(
     df: DataFrame,
     id_cols: Sequence[str],
