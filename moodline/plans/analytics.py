@@ -290,3 +290,15 @@ def tracked_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_at",
         "last_at",
     )
+
+
+def term_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized active term: matching posts and how their sentiment labels split.
+
+    Output: term, posts, negative, neutral, positive, unknown.  Terms without a
+    matching post are left out.
+    """
+    posts = scored_posts(spark, data_dir, ("text",))
+    terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
+    hits = C.post_term_hits(posts, terms, ("sentiment",))
+    return label_counts(hits, ["term"], "posts")

@@ -133,3 +133,17 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("gaps"),
         F.col("null_values").cast("long").alias("null_values"),
     )
+
+
+#: DuckDB SQL computing topic_partition_audit.
+TOPIC_PARTITION_AUDIT_SQL = """
+WITH per_offset AS (
+  SELECT topic, partition_id, offset_id, count(*) AS copies, max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS null_value
+  FROM topic_records GROUP BY topic, partition_id, offset_id
+)
+SELECT topic, partition_id,
+       sum(copies)::BIGINT AS records, count(*) AS messages, (sum(copies) - count(*))::BIGINT AS replays,
+       min(offset_id) AS min_offset, max(offset_id) AS max_offset,
+       max(offset_id) - min(offset_id) + 1 - count(*) AS gaps, sum(null_value)::BIGINT AS null_values
+FROM per_offset GROUP BY topic, partition_id
+"""

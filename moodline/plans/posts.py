@@ -86,3 +86,18 @@ def late_posts(spark: SparkSession, data_dir: str, lateness_seconds: float = 360
     return posts.select(
         "post_id", "user_id", "created_at", "received_at", (delay / F.lit(1e6)).alias("delay_seconds")
     ).where(F.col("delay_seconds") > F.lit(float(lateness_seconds)))
+
+
+#: DuckDB/ANSI SQL over the raw table computing post_intake (copies are identical rows).
+POST_INTAKE_SQL = """
+SELECT DISTINCT post_id, created_at, received_at, user_id, user_name, lang, reply_to_post_id, text
+FROM feed_posts
+"""
+
+#: DuckDB SQL computing late_posts with the default lateness of one hour.
+LATE_POSTS_SQL = """
+SELECT DISTINCT post_id, user_id, created_at, received_at,
+       (epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS delay_seconds
+FROM feed_posts
+WHERE (epoch_us(received_at) - epoch_us(created_at)) / 1e6 > 3600
+"""

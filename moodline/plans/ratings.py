@@ -39,3 +39,39 @@ def lexicon_vs_ratings_confusion(spark: SparkSession, data_dir: str) -> DataFram
     return classes.groupBy("consensus_class", F.col("sentiment_class").alias("lexicon_class")).agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+#: DuckDB SQL computing rating_consensus.
+RATING_CONSENSUS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (post_id, rater_id) post_id, rater_id, sentiment_class
+  FROM sentiment_ratings WHERE sentiment_class IS NOT NULL
+), votes AS (
+  SELECT post_id, sentiment_class, count(*) AS v FROM r GROUP BY post_id, sentiment_class
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY v DESC, sentiment_class) AS k,
+         sum(v) OVER (PARTITION BY post_id) AS n
+  FROM votes
+)
+SELECT post_id, n::BIGINT AS n_ratings, sentiment_class AS consensus_class, v / n AS agreement
+FROM ranked WHERE k = 1
+"""
+
+#: DuckDB SQL computing rater_agreement.
+RATER_AGREEMENT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (post_id, rater_id) post_id, rater_id, sentiment_class
+  FROM sentiment_ratings WHERE sentiment_class IS NOT NULL
+), votes AS (
+  SELECT post_id, sentiment_class, count(*) AS v FROM r GROUP BY post_id, sentiment_class
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY v DESC, sentiment_class) AS k,
+         sum(v) OVER (PARTITION BY post_id) AS n
+  FROM votes
+), c AS (SELECT post_id, sentiment_class AS consensus_class, n FROM ranked WHERE k = 1)
+SELECT r.rater_id, count(*) AS n_rated, count(*) FILTER (WHERE c.n >= 2) AS n_shared,
+       avg(CASE WHEN r.sentiment_class = c.consensus_class THEN 1.0 ELSE 0.0 END) FILTER (WHERE c.n >= 2) AS agree_rate,
+       avg(abs(r.sentiment_class - c.consensus_class)::DOUBLE) FILTER (WHERE c.n >= 2) AS mean_abs_diff
+FROM r JOIN c USING (post_id)
+GROUP BY r.rater_id
+"""

@@ -73,3 +73,20 @@ def rescore_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("row_key", *O.IDENTITY, old.alias("old_sentiment"), "new_sentiment").where(
         F.col("old_sentiment").isNull() | (F.col("old_sentiment") != F.col("new_sentiment"))
     )
+
+
+#: DuckDB SQL computing current_cells.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version_ts) AS value, max(version_ts) AS version_ts
+FROM (SELECT DISTINCT * FROM store_cells)
+GROUP BY row_key, family, qualifier
+"""
+
+#: DuckDB SQL computing legacy_key_collisions.
+LEGACY_KEY_COLLISIONS_SQL = """
+SELECT row_key, count(DISTINCT version_ts) AS versions, count(DISTINCT value) AS distinct_tweets
+FROM store_cells
+WHERE family = 'cf' AND qualifier = 'tweet' AND regexp_full_match(row_key, '-?[0-9]+')
+GROUP BY row_key
+HAVING count(DISTINCT value) > 1
+"""

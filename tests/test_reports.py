@@ -262,3 +262,18 @@ def test_tracked_term_hits(spark, odd):
     for term in terms:
         hit = fp[[t is not None and term in brute.TERM.findall(t.lower()) for t in fp.text]]
         assert (got.posts[term], got.users[term]) == (len(hit), hit.user_id.nunique())
+
+
+def test_term_sentiment_mix(spark, odd, scored):
+    tt = table(odd, "tracked_terms")
+    terms = {t.strip().lower() for t, a in zip(tt.term, tt.active) if a and brute.TERM.fullmatch(t.strip().lower())}
+    got = A.term_sentiment_mix(spark, odd).toPandas().set_index("term")
+    for term in terms:
+        hit = scored[[t is not None and term in brute.TERM.findall(t.lower()) for t in scored.text]]
+        if len(hit) == 0:
+            assert term not in got.index
+            continue
+        row = got.loc[term]
+        assert (row.posts, row.negative, row.positive) == (
+            len(hit), (hit.label == "negative").sum(), (hit.label == "positive").sum()
+        )
