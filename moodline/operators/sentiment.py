@@ -58,10 +58,35 @@ def score_sentences(sentences: DataFrame, id_cols: Sequence[str], word_weights:
     return scored.withColumn("sentiment_class", class_of_score(F.col("score")))
 
 
+#: Bit layout of the packed sentence order: length (31 bits) | reversed index (29 bits) | class (3 bits).
+_IDX_BITS = 29
+_CLASS_BITS = 3
+
+
+def _packed_order(length: F.Column, idx: F.Column, cls: F.Column) -> F.Column:
+    """One long whose maximum is the longest sentence, then the smallest index; the class rides in the low bits.
+
+    ``max`` of a long runs as a hash aggregate with a map-side partial step,
+    unlike ``max_by`` with a struct ordering, which needs a sort.
+    """
+    rev_idx = F.lit((1 << _IDX_BITS) - 1) - idx.cast("long")
+    return (
+        F.shiftleft(length.cast("long"), _IDX_BITS + _CLASS_BITS)
+        + F.shiftleft(rev_idx, _CLASS_BITS)
+        + cls.cast("long")
+    )
+
+
 def longest_sentence_class(scored: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """A text's class is that of its longest sentence (UTF-16 units); the first wins ties."""
-    order = F.struct(F.col("utf16_length"), (-F.col("sentence_idx")).alias("neg_idx"))
-    return scored.groupBy(*id_cols).agg(F.max_by("sentiment_class", order).alias("sentiment_class"))
+    """A text's class is that of its longest sentence (UTF-16 units); the first wins ties.
+
+    Rows with a null class (no sentence) are ignored; a text without any gets null.
+    """
+    packed = _packed_order(F.col("utf16_length"), F.col("sentence_idx"), F.col("sentiment_class"))
+    best = F.max(F.when(F.col("sentiment_class").isNotNull(), packed))
+    doc = scored.groupBy(*id_cols).agg(best.alias("_best"))
+    cls = F.col("_best").bitwiseAND(F.lit((1 << _CLASS_BITS) - 1)).cast("int")
+    return doc.select(*id_cols, cls.alias("sentiment_class"))
 
 
 def lexicon_features(df: DataFrame, id_cols: Sequence[str], text_col: str, word_weights: DataFrame) -> DataFrame:

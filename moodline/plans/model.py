@@ -24,7 +24,7 @@ def _is_holdout() -> F.Column:
     return F.col("post_id") % HOLDOUT_MOD == 0
 
 
-def _accuracy(df: DataFrame, pred: str, label: str = "consensus_class") -> F.Column:
+def _accuracy(pred: str, label: str = "consensus_class") -> F.Column:
     return F.avg((F.col(pred) == F.col(label)).cast("double"))
 
 
@@ -41,8 +41,8 @@ def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str) -> DataFram
     out = held.select("post_id", "consensus_class").join(pred, "post_id").join(lex, "post_id")
     metrics = out.agg(
         F.count(F.lit(1)).alias("held_out"),
-        _accuracy(out, "predicted_class").alias("model_accuracy"),
-        _accuracy(out, "lexicon_class").alias("lexicon_accuracy"),
+        _accuracy("predicted_class").alias("model_accuracy"),
+        _accuracy("lexicon_class").alias("lexicon_accuracy"),
     )
     metrics.write.mode("overwrite").json(join_path(model_dir, "metrics"))
     return out.select("post_id", "consensus_class", "predicted_class")
@@ -97,7 +97,7 @@ def _rule_accuracy(tokens: DataFrame, labels: DataFrame, lexicon: DataFrame) ->
     scored = labels.join(post, "post_id", "left").select(
         "consensus_class", F.coalesce("cls", F.lit(0)).alias("cls")
     )
-    return scored.agg(_accuracy(scored, "cls")).first()[0] or 0.0
+    return scored.agg(_accuracy("cls")).first()[0] or 0.0
 
 
 def learned_weights(stats: DataFrame, known: DataFrame, global_mean: float, scale: float) -> DataFrame:

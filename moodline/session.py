@@ -7,6 +7,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Session settings this library is tuned for on a large cluster.  Adaptive
+#: execution coalesces small shuffle partitions and splits skewed join
+#: partitions at run time; the sizes keep one task's input near 256 MB.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
 #: Rows above which a "small" side (word list, term list) is joined with a
 #: shuffle instead of being broadcast.  Both fixed tables are far below this.
 BROADCAST_ROW_LIMIT = 2_000_000
