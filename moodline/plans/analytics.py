@@ -13,6 +13,7 @@ from moodline.plans.messages import label_counts
 from moodline.plans.posts import load_posts, load_word_weights, scored_posts
 from moodline.session import small_side
 from moodline.functions.text import normalize_text, utf16_length
+from moodline.plans.scoring_sql import SCORED_POSTS_CTES
 from moodline.sources import read_table
 
 
@@ -302,3 +303,42 @@ def term_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
     hits = C.post_term_hits(posts, terms, ("sentiment",))
     return label_counts(hits, ["term"], "posts")
+
+
+#: DuckDB SQL computing hourly_sentiment.
+HOURLY_SENTIMENT_SQL = "WITH " + SCORED_POSTS_CTES + """
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts,
+       count(*) FILTER (WHERE cls = 0) AS class_0, count(*) FILTER (WHERE cls = 1) AS class_1,
+       count(*) FILTER (WHERE cls = 2) AS class_2, count(*) FILTER (WHERE cls = 3) AS class_3,
+       count(*) FILTER (WHERE cls = 4) AS class_4, avg(cls) AS mean_class
+FROM scored GROUP BY 1"""
+
+#: DuckDB SQL computing lang_sentiment_mix.
+LANG_SENTIMENT_MIX_SQL = "WITH " + SCORED_POSTS_CTES + """
+SELECT lang, count(*) AS posts, count(*) FILTER (WHERE cls = 1) AS negative,
+       count(*) FILTER (WHERE cls = 2) AS neutral, count(*) FILTER (WHERE cls = 3) AS positive,
+       count(*) FILTER (WHERE cls NOT IN (1, 2, 3)) AS unknown
+FROM scored GROUP BY lang"""
+
+#: DuckDB SQL computing user_sentiment_summary.
+USER_SENTIMENT_SUMMARY_SQL = "WITH " + SCORED_POSTS_CTES + """
+SELECT user_id, count(*) AS posts, avg(cls) AS mean_class,
+       count(*) FILTER (WHERE cls IN (0, 1)) AS negative_posts, count(*) FILTER (WHERE cls IN (3, 4)) AS positive_posts,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM scored GROUP BY user_id"""
+
+#: DuckDB SQL computing top_negative_users with k = 20.
+TOP_NEGATIVE_USERS_SQL = "WITH " + SCORED_POSTS_CTES + """,
+per_user AS (
+  SELECT user_id, count(*) FILTER (WHERE cls IN (0, 1)) AS negative_posts, count(*) AS posts
+  FROM scored GROUP BY user_id
+)
+SELECT (row_number() OVER (ORDER BY negative_posts DESC, user_id))::INTEGER AS rank, user_id, negative_posts, posts
+FROM per_user WHERE negative_posts > 0
+ORDER BY negative_posts DESC, user_id LIMIT 20"""
+
+#: DuckDB SQL computing reply_sentiment_pairs.
+REPLY_SENTIMENT_PAIRS_SQL = "WITH " + SCORED_POSTS_CTES + """
+SELECT p.cls AS parent_class, r.cls AS reply_class, count(*) AS pairs
+FROM scored r JOIN scored p ON r.reply_to_post_id = p.post_id
+GROUP BY 1, 2"""

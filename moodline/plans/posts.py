@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodline.operators import posts as P
 from moodline.operators import sentiment as S
+from moodline.plans.scoring_sql import SCORED_POSTS_CTES, class_ctes, label_sql
 from moodline.sources import read_table
 
 
@@ -101,3 +102,24 @@ SELECT DISTINCT post_id, user_id, created_at, received_at,
 FROM feed_posts
 WHERE (epoch_us(received_at) - epoch_us(created_at)) / 1e6 > 3600
 """
+
+
+#: DuckDB SQL computing post_sentiment.
+POST_SENTIMENT_SQL = (
+    "WITH " + SCORED_POSTS_CTES + f"\nSELECT post_id, cls AS sentiment_class, {label_sql('cls')} AS sentiment FROM scored"
+)
+
+#: DuckDB SQL computing hashtag_occurrences (trailing empty words are never hashtags).
+HASHTAG_OCCURRENCES_SQL = (
+    """WITH posts AS (SELECT DISTINCT post_id, text AS post_text FROM feed_posts),
+words AS (
+  SELECT post_id, i - 1 AS pos, w[i] AS tweet
+  FROM (SELECT post_id, w, generate_subscripts(w, 1) AS i
+        FROM (SELECT post_id, string_split(coalesce(post_text, ''), ' ') AS w FROM posts))
+),
+tags AS (SELECT post_id, pos, tweet, substr(tweet, 2) AS text FROM words WHERE starts_with(tweet, '#')),"""
+    + class_ctes("tags", ["post_id", "pos"])
+    + f"""
+SELECT t.post_id, t.pos::INTEGER AS pos, t.tweet, c.cls AS sentiment_class, {label_sql('c.cls')} AS sentiment
+FROM tags t JOIN tags_cls c USING (post_id, pos)"""
+)

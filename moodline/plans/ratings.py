@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodline.operators import ratings as R
 from moodline.plans.posts import load_posts, load_word_weights
 from moodline.operators.sentiment import score_texts
+from moodline.plans.scoring_sql import SCORED_POSTS_CTES
 from moodline.sources import read_table
 
 
@@ -75,3 +76,16 @@ SELECT r.rater_id, count(*) AS n_rated, count(*) FILTER (WHERE c.n >= 2) AS n_sh
 FROM r JOIN c USING (post_id)
 GROUP BY r.rater_id
 """
+
+
+#: DuckDB SQL computing lexicon_vs_ratings_confusion.
+LEXICON_VS_RATINGS_CONFUSION_SQL = (
+    "WITH "
+    + SCORED_POSTS_CTES
+    + ", consensus AS ("
+    + RATING_CONSENSUS_SQL
+    + """)
+SELECT c.consensus_class, s.cls AS lexicon_class, count(*) AS n
+FROM consensus c JOIN scored s USING (post_id)
+GROUP BY 1, 2"""
+)
