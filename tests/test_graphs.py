@@ -134,3 +134,35 @@ def test_near_duplicate_groups_table(spark, sf001):
                     linked.add(a)
                     grew = True
         assert linked == set(m)
+
+
+def test_thread_sentiment_matches_brute_force(spark, odd):
+    from conftest import weights_pd
+
+    fp, ww = posts_pd(odd), weights_pd(odd)
+    ids = set(fp.post_id)
+    parent = {p: (int(r) if pd.notna(r) and int(r) in ids else None) for p, r in zip(fp.post_id, fp.reply_to_post_id)}
+    cls = {p: brute.text_class(t, ww) for p, t in zip(fp.post_id, fp.text)}
+    threads = {}
+    for p in parent:
+        q, d, seen = p, 0, set()
+        while parent[q] is not None and q not in seen:
+            seen.add(q)
+            q, d = parent[q], d + 1
+        if parent[q] is None:
+            threads.setdefault(q, []).append((p, d))
+    exp = {}
+    for root, members in threads.items():
+        if len(members) < 2:
+            continue
+        cs = [cls[p] for p, _ in members]
+        replies = [cls[p] for p, _ in members if p != root]
+        exp[root] = (
+            len(members), max(d for _, d in members), cls[root], round(sum(cs) / len(cs), 9),
+            sum(c in (0, 1) for c in replies), sum(c in (3, 4) for c in replies),
+        )
+    got = Q.thread_sentiment(spark, odd).toPandas()
+    assert {
+        r.root_post_id: (r.posts, r.max_depth, r.root_class, round(r.mean_class, 9), r.negative_replies, r.positive_replies)
+        for r in got.itertuples()
+    } == exp

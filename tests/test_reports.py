@@ -277,3 +277,24 @@ def test_term_sentiment_mix(spark, odd, scored):
         assert (row.posts, row.negative, row.positive) == (
             len(hit), (hit.label == "negative").sum(), (hit.label == "positive").sum()
         )
+
+
+def test_rescore_changes_matches_brute_force(spark, odd):
+    ww = weights_pd(odd)
+    cur = store_current(odd)
+    keys = set(cur.row_key)
+    stored = {r.row_key: bytes(r.value).decode("utf-8", "replace") for r in cur[(cur.family == "cf") & (cur.qualifier == "sentiment")].itertuples()}
+    tr = table(odd, "topic_records")
+    tr = tr[tr.topic.isin(["posts.raw", "posts.retry"])].drop_duplicates(["topic", "partition_id", "offset_id"])
+    exp = set()
+    for r in tr.itertuples():
+        status, text, _ = brute.message_status(r.value)
+        key = brute.sha(f"{r.topic}:{r.partition_id}:{r.offset_id}")
+        if status != "ok" or key not in keys:
+            continue
+        new = brute.label(brute.text_class(text.replace("#", ""), ww))
+        old = stored.get(key)
+        if old != new:
+            exp.add((key, r.topic, r.partition_id, r.offset_id, old, new))
+    got = ST.rescore_changes(spark, odd).toPandas()
+    assert {(r.row_key, r.topic, r.partition_id, r.offset_id, None if pd.isna(r.old_sentiment) else r.old_sentiment, r.new_sentiment) for r in got.itertuples()} == exp
