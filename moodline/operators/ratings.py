@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
-    """One non-null rating per (post_id, rater_id); repeated rows are copies."""
-    return ratings.dropDuplicates(["post_id", "rater_id"]).where(F.col("sentiment_class").isNotNull())
+    """One non-null rating per (post_id, rater_id); repeated rows are copies.
+
+    Ratings are hash-partitioned by ``post_id`` once; the de-duplication and
+    every later per-post step (votes, consensus, the join back to ratings)
+    reuse that partitioning instead of shuffling again.
+    """
+    by_post = ratings.repartition("post_id")
+    return by_post.dropDuplicates(["post_id", "rater_id"]).where(F.col("sentiment_class").isNotNull())
 
 
 def consensus(ratings: DataFrame) -> DataFrame:

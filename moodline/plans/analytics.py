@@ -73,16 +73,29 @@ def top_negative_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def reply_sentiment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reply classes relate to the class of the post they answer: parent_class, reply_class, pairs.
 
-    Replies are pre-aggregated per (parent post, reply class) before the join,
-    so a viral post with millions of replies joins as at most five rows.
+    One pass over the scored posts: every post is emitted once as a possible
+    parent (keyed by its id) and once as a reply (keyed by the id it answers);
+    a single aggregation per key then yields the parent's class and its
+    replies' class counts.  A viral post with millions of replies reaches the
+    final step as a few partial counts, and the posts are scored only once.
     """
     scored = scored_posts(spark, data_dir, ("reply_to_post_id",))
-    replies = scored.where(F.col("reply_to_post_id").isNotNull()).groupBy(
-        F.col("reply_to_post_id").alias("parent_id"), F.col("sentiment_class").alias("reply_class")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    parents = scored.select(F.col("post_id").alias("parent_id"), F.col("sentiment_class").alias("parent_class"))
-    pairs = replies.join(parents, "parent_id")
-    return pairs.groupBy("parent_class", "reply_class").agg(F.sum("n").alias("pairs"))
+    cls = F.col("sentiment_class")
+    null = F.lit(None).cast("int")
+    roles = F.array(
+        F.struct(F.col("post_id").alias("key"), cls.alias("parent_class"), null.alias("reply_class")),
+        F.struct(F.col("reply_to_post_id").alias("key"), null.alias("parent_class"), cls.alias("reply_class")),
+    )
+    rows = scored.select(F.explode(roles).alias("r")).select("r.*").where(F.col("key").isNotNull())
+    per_key = rows.groupBy("key").agg(
+        F.max("parent_class").alias("parent_class"),
+        *[F.count_if(F.col("reply_class") == k).alias(f"r{k}") for k in range(5)],
+    ).where(F.col("parent_class").isNotNull())
+    pairs = per_key.select(
+        "parent_class",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("reply_class"), F.col(f"r{k}").alias("n")) for k in range(5)])).alias("x"),
+    ).where(F.col("x.n") > 0)
+    return pairs.groupBy("parent_class", F.col("x.reply_class").alias("reply_class")).agg(F.sum("x.n").alias("pairs"))
 
 
 # --- token reports ---------------------------------------------------------------------
@@ -204,20 +217,24 @@ def top_positive_hashtags_window(spark: SparkSession, data_dir: str, k: int = 10
 
 
 def hashtag_daily_sentiment_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day and tag: occurrences, positive share, and its change from the previous day."""
+    """Per UTC day and tag: occurrences, positive share, and its change from the previous day.
+
+    The previous day is found with a range window over each tag's days; a tag
+    has at most one row per day, so its window partition stays small however
+    often the tag is used.
+    """
+    from pyspark.sql import Window
+
     tags = _tag_sentiments(spark, data_dir, ("created_at",))
     per = tags.groupBy(F.to_date("created_at").alias("day"), "tag").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_if(F.col("sentiment") == "positive").alias("positive"),
     )
     per = per.withColumn("positive_share", F.col("positive") / F.col("occurrences"))
-    prev = per.select(
-        F.date_add("day", 1).alias("day"), "tag", F.col("positive_share").alias("prev_share")
-    )
-    joined = per.join(prev, ["day", "tag"], "left")
-    return joined.select(
-        "day", "tag", "occurrences", "positive_share", (F.col("positive_share") - F.col("prev_share")).alias("change")
-    )
+    day_no = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    prev_day = Window.partitionBy("tag").orderBy(day_no).rangeBetween(-1, -1)
+    prev = F.first("positive_share").over(prev_day)
+    return per.select("day", "tag", "occurrences", "positive_share", (F.col("positive_share") - prev).alias("change"))
 
 
 def _post_tags(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -262,11 +279,9 @@ def heavy_hitter_tags_approx(spark: SparkSession, data_dir: str, s: float = 0.00
     counts, and the threshold is applied against the exact total.
     """
     tags = P.tag_occurrences(load_posts(spark, data_dir))
+    total = tags.count()
     per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("est_count"))
-    total = per_tag.agg(F.sum("est_count").alias("total"))
-    return per_tag.join(F.broadcast(total), F.col("est_count") >= F.col("total") * F.lit(float(s))).select(
-        "tag", "est_count"
-    )
+    return per_tag.where(F.col("est_count") >= F.lit(float(s) * total)).select("tag", "est_count")
 
 
 # --- tracked terms ---------------------------------------------------------------------
