@@ -73,10 +73,14 @@ def pagerank(
     ``nodes``: id.  ``edges``: src, dst, weight (summed per pair, src != dst).
     Rank of dangling nodes is spread uniformly.  Output: id, rank (sums to 1).
 
-    Edge weights are normalised once and kept with ranks partitioned by
-    ``src``; each round joins them without moving the edges and sums the
-    contributions per ``dst`` with a partial aggregation.  Ranks are persisted
-    every round and cut to the checkpoint folder every ``cut_every`` rounds.
+    Edge weights are normalised once and stay partitioned by ``src``.  A round
+    is one join (the current ranks, partitioned by id, with their out-edges)
+    and one aggregation per node over the node's own row (with its old rank)
+    and its incoming contributions; the aggregation's partial step absorbs
+    hub nodes.  The L1 change and the next dangling mass come
+    from the same materialised frame, so each round is a single Spark job.
+    Ranks are persisted every round and cut to the checkpoint folder every
+    ``cut_every`` rounds.
     """
     n = nodes.count()
     if n == 0:
@@ -85,32 +89,37 @@ def pagerank(
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
     norm = cut_lineage(norm.repartition("src"))
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    base = cut_lineage(nodes.join(has_out, "id", "left").select("id", F.col("has_out").isNotNull().alias("has_out")))
-    ranks = cut_lineage(base.withColumn("rank", F.lit(1.0 / n)))
-    # Rank mass of dangling nodes; afterwards it comes with each round's convergence check.
+    ranks = nodes.join(has_out, "id", "left").select(
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
+    )
+    ranks = cut_lineage(ranks.repartition("id"))
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     teleport = (1.0 - damping) / n
+    null_bool, null_double = F.lit(None).cast("boolean"), F.lit(None).cast("double")
     for it in range(max_iter):
-        contrib = norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new = base.join(contrib, "id", "left").select(
-            "id",
-            "has_out",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+        # The ranks are referenced once per round (a left join from each node to
+        # its out-edges), so the plan grows linearly between lineage cuts.
+        joined = ranks.join(norm, ranks["id"] == norm["src"], "left")
+        roles = F.array(
+            F.struct(F.col("id"), F.col("has_out"), F.col("rank").alias("old"), F.lit(0.0).alias("c")),
+            F.struct(F.col("dst").alias("id"), null_bool.alias("has_out"), null_double.alias("old"),
+                     (F.col("rank") * F.col("p")).alias("c")),
         )
-        new = cut_lineage(new) if (it + 1) % cut_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        # One action per round: the L1 change and the next round's dangling mass.
-        delta, dangling = (
-            new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("old"))),
-                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-            )
-            .first()
+        rows = joined.select(F.explode(roles).alias("r")).select("r.*").where(F.col("id").isNotNull())
+        per_node = rows.groupBy("id").agg(
+            F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.coalesce(F.sum("c"), F.lit(0.0)).alias("c")
         )
+        new = per_node.select(
+            "id", "has_out", "old",
+            (F.lit(teleport) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank"),
+        )
+        new = cut_lineage(new) if (it + 1) % cut_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks.unpersist()
-        ranks = new
+        ranks = new.select("id", "has_out", "rank")
         if delta < tol:
             break
     return ranks.select("id", "rank")
