@@ -13,7 +13,15 @@ from moodline.plans.messages import label_counts
 from moodline.plans.posts import load_posts, load_word_weights, scored_posts
 from moodline.session import small_side
 from moodline.functions.text import normalize_text, utf16_length
-from moodline.plans.scoring_sql import SCORED_POSTS_CTES
+from moodline.plans.scoring_sql import (
+    DISTINCT_POSTS_CTE,
+    SCORED_POSTS_CTES,
+    SENTENCES_TOKENS_CTES,
+    TAG_ROWS_CTES,
+    TERM_HITS_CTES,
+    WORDS_CTE,
+    label_sql,
+)
 from moodline.sources import read_table
 
 
@@ -357,3 +365,93 @@ REPLY_SENTIMENT_PAIRS_SQL = "WITH " + SCORED_POSTS_CTES + """
 SELECT p.cls AS parent_class, r.cls AS reply_class, count(*) AS pairs
 FROM scored r JOIN scored p ON r.reply_to_post_id = p.post_id
 GROUP BY 1, 2"""
+
+_TAGS = f"WITH {DISTINCT_POSTS_CTE},\n{WORDS_CTE},\n{TAG_ROWS_CTES}"
+
+#: DuckDB SQL computing hashtag_sentiment_counts.
+HASHTAG_SENTIMENT_COUNTS_SQL = _TAGS + """
+SELECT tag, count(*) AS occurrences, count(DISTINCT post_id) AS posts,
+       count(*) FILTER (WHERE label = 'negative') AS negative, count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'positive') AS positive, count(*) FILTER (WHERE label = 'UNKNOWN_SENTIMENT') AS unknown
+FROM tag_rows WHERE tag <> '' GROUP BY tag"""
+
+#: DuckDB SQL computing top_positive_hashtags_window with k = 10.
+TOP_POSITIVE_HASHTAGS_WINDOW_SQL = _TAGS + """,
+per AS (
+  SELECT date_trunc('hour', p.created_at) AS window_start, r.tag,
+         count(*) FILTER (WHERE r.label = 'positive') AS positive, count(*) FILTER (WHERE r.label = 'negative') AS negative
+  FROM tag_rows r JOIN posts p USING (post_id) WHERE r.tag <> '' GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, positive - negative AS score,
+         row_number() OVER (PARTITION BY window_start ORDER BY positive - negative DESC, tag) AS rank
+  FROM per
+)
+SELECT window_start, rank::INTEGER AS rank, tag, positive, negative, score FROM ranked WHERE rank <= 10"""
+
+#: DuckDB SQL computing hashtag_daily_sentiment_change.
+HASHTAG_DAILY_SENTIMENT_CHANGE_SQL = _TAGS + """,
+per AS (
+  SELECT CAST(p.created_at AS DATE) AS day, r.tag, count(*) AS occurrences,
+         count(*) FILTER (WHERE r.label = 'positive') / count(*) AS positive_share
+  FROM tag_rows r JOIN posts p USING (post_id) WHERE r.tag <> '' GROUP BY 1, 2
+)
+SELECT a.day, a.tag, a.occurrences, a.positive_share, a.positive_share - b.positive_share AS change
+FROM per a LEFT JOIN per b ON b.tag = a.tag AND b.day = a.day - 1"""
+
+#: DuckDB SQL computing hashtag_cooccurrence.
+HASHTAG_COOCCURRENCE_SQL = _TAGS + """,
+post_tags AS (SELECT DISTINCT post_id, tag FROM tag_rows WHERE tag <> '')
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM post_tags a JOIN post_tags b ON a.post_id = b.post_id AND a.tag < b.tag
+GROUP BY 1, 2"""
+
+#: DuckDB SQL computing tracked_term_hits.
+TRACKED_TERM_HITS_SQL = f"""WITH {DISTINCT_POSTS_CTE},
+{TERM_HITS_CTES}
+SELECT t.term, count(h.post_id) AS posts, count(DISTINCT p.user_id) AS users,
+       min(p.created_at) AS first_at, max(p.created_at) AS last_at
+FROM terms t LEFT JOIN term_hits h USING (term) LEFT JOIN posts p USING (post_id)
+GROUP BY t.term"""
+
+#: DuckDB SQL computing term_sentiment_mix.
+TERM_SENTIMENT_MIX_SQL = (
+    "WITH "
+    + SCORED_POSTS_CTES
+    + ",\n"
+    + TERM_HITS_CTES
+    + f"""
+SELECT h.term, count(*) AS posts,
+       count(*) FILTER (WHERE s.cls = 1) AS negative, count(*) FILTER (WHERE s.cls = 2) AS neutral,
+       count(*) FILTER (WHERE s.cls = 3) AS positive, count(*) FILTER (WHERE s.cls NOT IN (1, 2, 3)) AS unknown
+FROM term_hits h JOIN scored s USING (post_id)
+GROUP BY h.term"""
+)
+
+_TOKENS = f"WITH {DISTINCT_POSTS_CTE},\n{SENTENCES_TOKENS_CTES}"
+
+#: DuckDB SQL computing lexicon_coverage.
+LEXICON_COVERAGE_SQL = _TOKENS + """
+SELECT p.lang, count(*) AS tokens, count(w.word) AS matched, count(w.word) / count(*) AS share
+FROM tokens t JOIN posts p USING (post_id) LEFT JOIN word_weights w ON w.word = t.token
+GROUP BY p.lang"""
+
+#: DuckDB SQL computing unknown_token_frequency with k = 100.
+UNKNOWN_TOKEN_FREQUENCY_SQL = _TOKENS + """,
+per AS (
+  SELECT t.token, count(*) AS occurrences, count(DISTINCT t.post_id) AS posts
+  FROM tokens t LEFT JOIN word_weights w ON w.word = t.token
+  WHERE w.word IS NULL GROUP BY t.token
+)
+SELECT (row_number() OVER (ORDER BY occurrences DESC, token))::INTEGER AS rank, token, occurrences, posts
+FROM per ORDER BY occurrences DESC, token LIMIT 100"""
+
+#: DuckDB SQL computing repeated_texts (white space: \s, Unicode space separators, U+0085).
+REPEATED_TEXTS_SQL = rf"""WITH {DISTINCT_POSTS_CTE},
+norm AS (
+  SELECT post_id, user_id,
+         lower(trim(regexp_replace(text, '[\t\n\x0B\f\r \p{{Z}}\x{{85}}]+', ' ', 'g'))) AS text
+  FROM posts WHERE text IS NOT NULL
+)
+SELECT text, count(*) AS posts, count(DISTINCT user_id) AS users, min(post_id) AS first_post_id
+FROM norm WHERE text <> '' GROUP BY text HAVING count(*) >= 2"""

@@ -25,6 +25,7 @@ from moodline.plans.messages import Topics, load_messages
 from moodline.plans.posts import load_posts, load_word_weights
 from moodline.session import fresh_dir, join_path
 from moodline.sinks import keyed_table, search_index, topic_folder
+from moodline.plans.scoring_sql import DISTINCT_POSTS_CTE, TAG_ROWS_CTES, TERM_HITS_CTES, WORDS_CTE
 from moodline.sources import read_table
 
 #: Default search index of the enrichment job.
@@ -257,3 +258,20 @@ def message_sentiment_upsert(
     keyed_table.write_batch(new_cells, join_path(base, "versions"), batch)
     written = keyed_table.read_batches(spark, join_path(base, "versions")).drop("batch_id")
     return store_current(store.unionByName(written))
+
+
+#: DuckDB SQL computing tracked_capture_publish with N = 1,000.
+TRACKED_CAPTURE_PUBLISH_SQL = f"""WITH {DISTINCT_POSTS_CTE},
+{TERM_HITS_CTES}
+SELECT post_id, created_at, user_id, text FROM posts
+WHERE post_id IN (SELECT post_id FROM term_hits)
+ORDER BY created_at, post_id LIMIT 1000"""
+
+#: DuckDB SQL computing hashtag_sentiment_backfill (cells of every hashtag occurrence).
+HASHTAG_SENTIMENT_BACKFILL_SQL = f"""WITH {DISTINCT_POSTS_CTE},
+{WORDS_CTE},
+{TAG_ROWS_CTES},
+keyed AS (SELECT sha256(CAST(post_id AS VARCHAR) || ':' || CAST(pos AS VARCHAR)) AS row_key, tweet, label FROM tag_rows)
+SELECT row_key, 'cf' AS family, 'tweet' AS qualifier, encode(tweet) AS value FROM keyed
+UNION ALL
+SELECT row_key, 'cf' AS family, 'sentiment' AS qualifier, encode(label) AS value FROM keyed"""

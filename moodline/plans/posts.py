@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from moodline.operators import posts as P
 from moodline.operators import sentiment as S
-from moodline.plans.scoring_sql import SCORED_POSTS_CTES, class_ctes, label_sql
+from moodline.plans.scoring_sql import (
+    DISTINCT_POSTS_CTE,
+    SCORED_POSTS_CTES,
+    SENTENCES_TOKENS_CTES,
+    WORDS_CTE,
+    class_ctes,
+    label_sql,
+)
 from moodline.sources import read_table
 
 
@@ -123,3 +130,40 @@ tags AS (SELECT post_id, pos, tweet, substr(tweet, 2) AS text FROM words WHERE s
 SELECT t.post_id, t.pos::INTEGER AS pos, t.tweet, c.cls AS sentiment_class, {label_sql('c.cls')} AS sentiment
 FROM tags t JOIN tags_cls c USING (post_id, pos)"""
 )
+
+#: DuckDB SQL computing post_words.
+POST_WORDS_SQL = f"WITH {DISTINCT_POSTS_CTE},\n{WORDS_CTE}\nSELECT post_id, pos, word FROM words"
+
+#: DuckDB SQL computing post_sentences.
+POST_SENTENCES_SQL = (
+    f"WITH {DISTINCT_POSTS_CTE},\n{SENTENCES_TOKENS_CTES}\nSELECT post_id, sentence_idx, sentence, utf16_length FROM sentences"
+)
+
+#: DuckDB SQL computing sentence_tokens.
+SENTENCE_TOKENS_SQL = (
+    f"WITH {DISTINCT_POSTS_CTE},\n{SENTENCES_TOKENS_CTES}\nSELECT post_id, sentence_idx, token_idx, token FROM tokens"
+)
+
+_SENTENCE_SCORES_CTES = f"""{DISTINCT_POSTS_CTE},
+{SENTENCES_TOKENS_CTES},
+sentence_scores AS (
+  SELECT s.post_id, s.sentence_idx, s.sentence, coalesce(sum(w.weight), 0)::INTEGER AS score
+  FROM sentences s
+  LEFT JOIN tokens t ON t.post_id = s.post_id AND t.sentence_idx = s.sentence_idx
+  LEFT JOIN word_weights w ON w.word = t.token
+  GROUP BY s.post_id, s.sentence_idx, s.sentence
+),
+sentence_classes AS (
+  SELECT *, CASE WHEN score <= -4 THEN 0 WHEN score <= -1 THEN 1 WHEN score = 0 THEN 2
+                 WHEN score <= 3 THEN 3 ELSE 4 END AS sentiment_class
+  FROM sentence_scores
+)"""
+
+#: DuckDB SQL computing sentence_scores.
+SENTENCE_SCORES_SQL = f"WITH {_SENTENCE_SCORES_CTES}\nSELECT post_id, sentence_idx, score, sentiment_class FROM sentence_classes"
+
+#: DuckDB SQL computing sentence_report.
+SENTENCE_REPORT_SQL = f"""WITH {_SENTENCE_SCORES_CTES}
+SELECT post_id, sentence_idx, sentence,
+       ['Very negative', 'Negative', 'Neutral', 'Positive', 'Very positive'][sentiment_class + 1] AS class_name
+FROM sentence_classes"""
