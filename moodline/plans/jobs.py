@@ -139,20 +139,22 @@ def index_tolerant_outcomes(
 ) -> DataFrame:
     """Index every enriched document, recording per document the outcome, past failures.
 
-    The default transport writes accepted documents as bulk files and refuses
-    documents whose body exceeds ``max_doc_bytes`` (a per-document size limit
-    of the receiving index).  The outcomes are written once to an outcome
-    table and read back.  Output: doc_id, result, error.
+    The default transport refuses documents whose body exceeds
+    ``max_doc_bytes`` (a per-document size limit of the receiving index);
+    accepted documents are written as bulk index files.  The outcomes are
+    written once to an outcome table and read back.  Output: doc_id, result,
+    error.
     """
     base = out_dir or fresh_dir(spark, "index_outcomes")
     parsed = load_messages(spark, data_dir, topics)
     docs = message_documents(parsed, load_word_weights(spark, data_dir), index_name)
-    make = search_index.folder_transport_factory(join_path(base, "index"), max_doc_bytes)
-    outcomes = search_index.index_tolerant(docs, make)
-    keyed_table.write_batch(outcomes, join_path(base, "outcomes"), 0)
-    return keyed_table.read_current_rows(spark, join_path(base, "outcomes"), ["doc_id"]).select(
-        "doc_id", "result", "error"
-    )
+    make = search_index.size_limit_transport_factory(max_doc_bytes)
+    # Outcomes are written once; the accepted documents then go to the index folder.
+    keyed_table.write_batch(search_index.index_tolerant(docs, make), join_path(base, "outcomes"), 0)
+    outcomes = keyed_table.read_current_rows(spark, join_path(base, "outcomes"), ["doc_id"])
+    accepted = outcomes.where(F.col("result") == "created").select("doc_id")
+    search_index.write_bulk(docs.join(accepted, "doc_id"), join_path(base, "index"), 0)
+    return outcomes.select("doc_id", "result", "error")
 
 
 # --- tracked capture -------------------------------------------------------------

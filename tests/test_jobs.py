@@ -142,3 +142,12 @@ def test_failing_transport_is_recorded(spark):
     assert len(out) == 10
     failed = out[out.result == "failed"]
     assert set(failed.doc_id) == {"d2", "d3"} and failed.error.str.contains("connection reset").all()
+
+
+def test_tolerant_index_writes_only_accepted(spark, sf001, scratch):
+    from moodline.sinks.search_index import read_indexed
+
+    out = os.path.join(scratch, "tol2")
+    got = J.index_tolerant_outcomes(spark, sf001, out_dir=out, max_doc_bytes=700).toPandas()
+    indexed = read_indexed(spark, os.path.join(out, "index")).toPandas()
+    assert set(indexed.doc_id) == set(got[got.result == "created"].doc_id)
