@@ -31,3 +31,33 @@ def test_fit_predict_consistent(spark, sf01, scratch):
 def test_word_weight_learning(spark, sf01):
     got = M.word_weight_learning(spark, sf01).toPandas()
     assert got.word.is_unique and got.weight.between(-5, 5).all() and (got.posts >= 20).all()
+
+
+def test_model_stream_scoring_equals_batch(spark, sf01, scratch):
+    import pyarrow.parquet as pq
+
+    from moodline.functions.text import strip_all_hashes
+    from moodline.operators import messages as O
+    from moodline.operators.model import load_model, predict_texts
+    from moodline.plans.messages import load_messages
+    from moodline.streaming import jobs as S
+
+    model_dir = os.path.join(scratch, "model")
+    M.fit_and_save(spark, sf01, model_dir)
+    records = pq.read_table(os.path.join(sf01, "topic_records.parquet"))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    half = records.num_rows // 2
+    pq.write_table(records.slice(0, half), os.path.join(landing, "a.parquet"))
+    pq.write_table(records.slice(half), os.path.join(landing, "b.parquet"))
+    kw = dict(model_dir=model_dir, out_dir=os.path.join(scratch, "ms"), source_dir=landing, max_files_per_trigger=1)
+    got = S.model_stream_scoring(spark, sf01, **kw).toPandas()
+    ok = O.ok_messages(load_messages(spark, sf01, O.POST_TOPICS))
+    texts = ok.select(*O.IDENTITY, strip_all_hashes("text").alias("text"))
+    exp = predict_texts(load_model(model_dir, spark), texts, O.IDENTITY).toPandas()
+
+    def keyed(df):
+        return {(r.topic, r.partition_id, r.offset_id): (r.predicted_class, r.sentiment) for r in df.itertuples()}
+
+    assert keyed(got) == keyed(exp) and len(got) == ok.count()
+    assert S.model_stream_scoring(spark, sf01, **kw).count() == len(got)
