@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions import messages as M
 from moodline.functions.keys import identity_key
-from moodline.functions.labels import sentiment_label
 from moodline.functions.text import strip_all_hashes
 
 IDENTITY = ["topic", "partition_id", "offset_id"]
@@ -55,12 +54,8 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def message_keys(parsed: DataFrame) -> DataFrame:
-    """Add row_key: SHA-256 of 'topic:partition_id:offset_id', stable across replays and reruns."""
-    return parsed.withColumn("row_key", identity_key(*IDENTITY))
-
-
 def ok_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed messages whose status is 'ok' (a JSON object with a string ``text``)."""
     return parsed.where(F.col("status") == M.STATUS_OK)
 
 

@@ -20,7 +20,6 @@ from moodline.plans.scoring_sql import (
     TAG_ROWS_CTES,
     TERM_HITS_CTES,
     WORDS_CTE,
-    label_sql,
 )
 from moodline.sources import read_table
 
