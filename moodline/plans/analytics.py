@@ -321,9 +321,11 @@ def term_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: term, posts, negative, neutral, positive, unknown.  Terms without a
     matching post are left out.
     """
-    posts = scored_posts(spark, data_dir, ("text",))
+    posts = load_posts(spark, data_dir)
+    labels = S.score_texts(posts, ["post_id"], "text", load_word_weights(spark, data_dir))
     terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
-    hits = C.post_term_hits(posts, terms, ("sentiment",))
+    # Both sides come from the same post de-duplication, so the join needs no shuffle.
+    hits = C.post_term_hits(posts, terms).join(labels.select("post_id", "sentiment"), "post_id")
     return label_counts(hits, ["term"], "posts")
 
 
