@@ -13,6 +13,7 @@ from moodline.plans.messages import label_counts
 from moodline.plans.posts import load_posts, load_word_weights, scored_posts
 from moodline.session import small_side
 from moodline.functions.text import normalize_text, utf16_length
+from moodline.functions.time import utc_day, utc_hour
 from moodline.plans.scoring_sql import (
     DISTINCT_POSTS_CTE,
     SCORED_POSTS_CTES,
@@ -39,7 +40,7 @@ def hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour of created_at: posts, class_0..class_4 counts and the mean class."""
     scored = scored_posts(spark, data_dir, ("created_at",))
     cls = F.col("sentiment_class")
-    hour = F.date_trunc("hour", "created_at").alias("hour")
+    hour = utc_hour("created_at").alias("hour")
     return scored.groupBy(hour).agg(
         F.count(F.lit(1)).alias("posts"),
         *[F.count_if(cls == k).alias(f"class_{k}") for k in range(5)],
@@ -169,7 +170,7 @@ def text_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct posts and a HyperLogLog++ estimate of distinct users."""
     posts = load_posts(spark, data_dir)
-    day = F.to_date("created_at").alias("day")
+    day = utc_day("created_at").alias("day")
     return posts.groupBy(day).agg(
         F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("user_id", rsd).alias("users_approx")
     )
@@ -233,7 +234,7 @@ def hashtag_daily_sentiment_change(spark: SparkSession, data_dir: str) -> DataFr
     from pyspark.sql import Window
 
     tags = _tag_sentiments(spark, data_dir, ("created_at",))
-    per = tags.groupBy(F.to_date("created_at").alias("day"), "tag").agg(
+    per = tags.groupBy(utc_day("created_at").alias("day"), "tag").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_if(F.col("sentiment") == "positive").alias("positive"),
     )

@@ -84,3 +84,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert first == second
+
+
+def test_reports_use_utc_whatever_the_session_zone(spark, odd):
+    from moodline.plans import analytics as A
+
+    def run():
+        hourly = {(r["hour"].timestamp(), r["posts"]) for r in A.hourly_sentiment(spark, odd).collect()}
+        daily = {(r["day"], r["posts"]) for r in A.daily_active_users_approx(spark, odd).collect()}
+        return hourly, daily
+
+    utc = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
