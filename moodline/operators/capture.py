@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from moodline.functions.text import normalize_term, term_tokens
 
-#: Above this many active terms, matching switches from an in-row array test to a join.
-INLINE_TERMS_LIMIT = 10_000
+#: Above this many active terms, matching switches from an in-row array test
+#: (which builds a small hash set per row) to a broadcast join on exploded tokens.
+INLINE_TERMS_LIMIT = 1_000
 
 
 def active_terms(tracked_terms: DataFrame) -> DataFrame:
