@@ -52,12 +52,14 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be below ``limit``.
+def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its row count is proven to be at most ``limit``.
 
-    The count runs on the executors and returns one number; above the limit the
-    frame is returned unchanged and the join falls back to a shuffle join.
+    The count runs on the executors and returns one number; above the limit
+    (default ``BROADCAST_ROW_LIMIT``) the frame is returned unchanged and the
+    join falls back to a shuffle join.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     n = df.count()
     return F.broadcast(df) if n <= limit else df
 
