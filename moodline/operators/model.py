@@ -2,7 +2,8 @@
 
 Features come from the text only: the presence of each scoring token
 (``CountVectorizer`` vocabulary, binary) plus the word-weight score and class
-of the longest sentence.  A multinomial logistic regression maps them to the
+of the longest sentence, where the word list is the listed one extended with
+weights learned from the training posts.  A multinomial logistic regression maps them to the
 five classes.  Null or blank text is always class 0, like the word-weight
 scorer.  Training and scoring are Spark ML stages, so the same model scores
 batch tables and micro-batches.
@@ -25,7 +26,7 @@ from moodline.session import join_path
 
 #: Model hyper-parameters (chosen on held-out rated posts).
 MIN_DOC_FREQ = 3.0
-REG_PARAM = 0.2
+REG_PARAM = 0.5
 MAX_ITER = 300
 
 

@@ -29,11 +29,19 @@ def _accuracy(pred: str, label: str = "consensus_class") -> F.Column:
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Fit on the training posts, save the model and held-out metrics; return held-out predictions."""
+    """Fit on the training posts, save the model and held-out metrics; return held-out predictions.
+
+    The held-out metrics compare the model with the listed word weights alone
+    on the same posts.
+    """
     rated = rated_posts(spark, data_dir)
     word_weights = load_word_weights(spark, data_dir)
-    train = rated.where(~_is_holdout()).withColumnRenamed("consensus_class", "label")
-    model = fit_model(train, word_weights, ["post_id"])
+    training = rated.where(~_is_holdout())
+    # Word weights learned from the training posts only extend the list the model's
+    # lexicon features use; the merged list is saved with the model.
+    learned = learn_word_weights(spark, training, word_weights, join_path(model_dir, "learned_weights"))
+    lexicon = merge_weights(S.scoring_words(word_weights), learned).cache()
+    model = fit_model(training.withColumnRenamed("consensus_class", "label"), lexicon, ["post_id"])
     model.save(model_dir)
     held = rated.where(_is_holdout())
     pred = load_model(model_dir, spark).predict(held, ["post_id"])
@@ -108,19 +116,19 @@ def learned_weights(stats: DataFrame, known: DataFrame, global_mean: float, scal
     return with_known.select(F.col("token").alias("word"), F.coalesce("known", learned).alias("weight"), "posts")
 
 
-def word_weight_learning(spark: SparkSession, data_dir: str, min_posts: int = 20) -> DataFrame:
-    """Integer weights for tokens in at least ``min_posts`` training posts: word, weight, posts.
+def learn_word_weights(
+    spark: SparkSession, train: DataFrame, word_weights: DataFrame, out_dir: str, min_posts: int = 20
+) -> DataFrame:
+    """Learn weights from training posts (post_id, text, consensus_class); write and return word, weight, posts.
 
     A token's weight is its mean consensus-class shift over the training posts
     containing it, times a scale chosen to maximise the training accuracy of
     the post scoring rules (listed words keep their listed weight; scale 0
     reproduces the list, so training accuracy never drops below it).
     """
-    rated = rated_posts(spark, data_dir).where(~_is_holdout())
-    word_weights = load_word_weights(spark, data_dir)
     known = S.scoring_words(word_weights)
-    tokens = _training_tokens(rated.select("post_id", "text")).persist()
-    labels = rated.select("post_id", "consensus_class").persist()
+    tokens = _training_tokens(train.select("post_id", "text")).persist()
+    labels = train.select("post_id", "consensus_class").persist()
     try:
         global_mean = labels.agg(F.avg("consensus_class")).first()[0] or 2.0
         per_post = tokens.where(F.col("token").isNotNull()).select("post_id", "token").distinct()
@@ -131,14 +139,29 @@ def word_weight_learning(spark: SparkSession, data_dir: str, min_posts: int = 20
         best_scale, best_acc = 0.0, -1.0
         for scale in WEIGHT_SCALES:
             learned = learned_weights(stats, known, global_mean, scale).select("word", "weight")
-            merged = known.join(learned.select("word"), "word", "left_anti").unionByName(learned)
-            acc = _rule_accuracy(tokens, labels, merged)
+            acc = _rule_accuracy(tokens, labels, merge_weights(known, learned))
             if acc > best_acc:
                 best_scale, best_acc = scale, acc
-        result = learned_weights(stats, known, global_mean, best_scale)
-        out_dir = fresh_dir(spark, "learned_weights")
-        result.write.parquet(out_dir)
+        learned_weights(stats, known, global_mean, best_scale).write.mode("overwrite").parquet(out_dir)
+        stats.unpersist()
     finally:
         tokens.unpersist()
         labels.unpersist()
     return spark.read.parquet(out_dir).select("word", F.col("weight").cast("int").alias("weight"), "posts")
+
+
+def merge_weights(listed: DataFrame, learned: DataFrame) -> DataFrame:
+    """Learned weights for learned words, listed weights for the rest: word, weight."""
+    kept = listed.select("word", "weight").join(learned.select("word"), "word", "left_anti")
+    return kept.unionByName(learned.select("word", "weight"))
+
+
+def word_weight_learning(spark: SparkSession, data_dir: str, min_posts: int = 20) -> DataFrame:
+    """Integer weights for tokens in at least ``min_posts`` training posts: word, weight, posts.
+
+    Learns from the rated training posts (``post_id % 5 != 0``) to extend the
+    word list with the feed's own vocabulary; see ``learn_word_weights``.
+    """
+    train = rated_posts(spark, data_dir).where(~_is_holdout())
+    out_dir = fresh_dir(spark, "learned_weights")
+    return learn_word_weights(spark, train, load_word_weights(spark, data_dir), out_dir, min_posts)
