@@ -90,3 +90,17 @@ WHERE family = 'cf' AND qualifier = 'tweet' AND regexp_full_match(row_key, '-?[0
 GROUP BY row_key
 HAVING count(DISTINCT value) > 1
 """
+
+
+#: DuckDB SQL computing store_rows_wide (values are valid UTF-8 in the export).
+STORE_ROWS_WIDE_SQL = """
+WITH cur AS (
+  SELECT row_key, family, qualifier, arg_max(value, version_ts) AS value, max(version_ts) AS version_ts
+  FROM (SELECT DISTINCT * FROM store_cells) GROUP BY row_key, family, qualifier
+)
+SELECT row_key,
+       decode(max(CASE WHEN qualifier = 'tweet' THEN value END)) AS tweet,
+       decode(max(CASE WHEN qualifier = 'sentiment' THEN value END)) AS sentiment,
+       max(version_ts) AS updated_at
+FROM cur WHERE family = 'cf' GROUP BY row_key
+"""
