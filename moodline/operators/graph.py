@@ -59,6 +59,16 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
 
 # --- PageRank --------------------------------------------------------------------------
 
+#: Rows per partition for iterated graph state; small graphs use few partitions
+#: so that each of the many rounds stays cheap, large ones spread out.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def _partitions_for(spark, rows: int) -> int:
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
 
 def pagerank(
     nodes: DataFrame,
@@ -87,12 +97,29 @@ def pagerank(
         return nodes.select("id", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-    norm = cut_lineage(norm.repartition("src"))
+    norm = cut_lineage(norm)
+    parts = _partitions_for(nodes.sparkSession, n + norm.count())
+    norm = cut_lineage(norm.repartition(parts, "src"))
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     )
-    ranks = cut_lineage(ranks.repartition("id"))
+    ranks = cut_lineage(ranks.repartition(parts, "id"))
+    conf = nodes.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    # Rounds shuffle into ``parts`` partitions, so each round's aggregation (with its
+    # map-side partial step) lines up with the edges and ranks partitioned above.
+    conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        ranks = _pagerank_rounds(ranks, norm, n, damping, tol, max_iter, cut_every)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+    return ranks.select("id", "rank")
+
+
+def _pagerank_rounds(
+    ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float, max_iter: int, cut_every: int
+) -> DataFrame:
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     teleport = (1.0 - damping) / n
     null_bool, null_double = F.lit(None).cast("boolean"), F.lit(None).cast("double")
@@ -122,7 +149,7 @@ def pagerank(
         ranks = new.select("id", "has_out", "rank")
         if delta < tol:
             break
-    return ranks.select("id", "rank")
+    return ranks
 
 
 # --- connected components ---------------------------------------------------------------
