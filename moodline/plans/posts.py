@@ -56,15 +56,14 @@ def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence with its five-way class name: post_id, sentence_idx, sentence, class_name."""
-    from moodline.functions.labels import class_name
+    """Every sentence with its five-way class name: post_id, sentence_idx, sentence, class_name.
 
+    Sentences are scored on their keys only and joined back to their text;
+    both sides keep the post_id partitioning, so the join adds no shuffle.
+    """
     sentences = S.split_sentences(load_posts(spark, data_dir), ["post_id"])
-    # The sentence text rides along as a grouping key, so no join back is needed.
-    scored = S.score_sentences(sentences, ["post_id", "sentence"], load_word_weights(spark, data_dir))
-    return scored.select(
-        "post_id", "sentence_idx", "sentence", class_name(F.col("sentiment_class")).alias("class_name")
-    )
+    scored = S.score_sentences(sentences, ["post_id"], load_word_weights(spark, data_dir))
+    return S.sentence_report(scored, sentences, ["post_id"])
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
