@@ -94,18 +94,38 @@ def _training_tokens(rated: DataFrame) -> DataFrame:
     )
 
 
-def _rule_accuracy(tokens: DataFrame, labels: DataFrame, lexicon: DataFrame) -> float:
-    """Accuracy of the post scoring rules with ``lexicon`` (word, weight) against consensus_class."""
+def _scale_accuracies(
+    tokens: DataFrame, labels: DataFrame, known: DataFrame, stats: DataFrame, global_mean: float
+) -> list[float]:
+    """Training accuracy of the post scoring rules for every scale in ``WEIGHT_SCALES``, in one job.
+
+    Each token is joined once with its listed weight and its class shift; the
+    per-scale weights, sentence sums, classes and longest-sentence picks are
+    all columns of the same aggregations.
+    """
+    words = known.select(F.col("word").alias("token"), F.col("weight").alias("known")).join(
+        stats.select("token", (F.col("mean_class") - F.lit(global_mean)).alias("shift")), "token", "full"
+    )
+    joined = tokens.join(small_side(words), "token", "left")
     keys = ["post_id", "sentence_idx", "utf16_length"]
-    joined = tokens.join(small_side(lexicon), tokens["token"] == lexicon["word"], "left")
-    sent = joined.groupBy(*keys).agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"))
-    sent = sent.withColumn("cls", class_of_score(F.col("score")))
+    sums = []
+    for i, scale in enumerate(WEIGHT_SCALES):
+        # greatest/least skip nulls, so tokens without a shift must stay null here.
+        clipped = F.least(F.lit(5), F.greatest(F.lit(-5), F.round(F.col("shift") * F.lit(scale))))
+        learned = F.when(F.col("shift").isNotNull(), clipped).cast("int")
+        sums.append(F.coalesce(F.sum(F.coalesce("known", learned, F.lit(0))), F.lit(0)).alias(f"s{i}"))
+    sent = joined.groupBy(*keys).agg(*sums)
     order = F.struct(F.col("utf16_length"), (-F.col("sentence_idx")).alias("neg_idx"))
-    post = sent.groupBy("post_id").agg(F.max_by("cls", order).alias("cls"))
-    scored = labels.join(post, "post_id", "left").select(
-        "consensus_class", F.coalesce("cls", F.lit(0)).alias("cls")
+    post = sent.groupBy("post_id").agg(
+        *[F.max_by(class_of_score(F.col(f"s{i}")), order).alias(f"c{i}") for i in range(len(WEIGHT_SCALES))]
     )
-    return scored.agg(_accuracy("cls")).first()[0] or 0.0
+    scored = labels.join(post, "post_id", "left")
+    hits = [
+        F.avg((F.coalesce(F.col(f"c{i}"), F.lit(0)) == F.col("consensus_class")).cast("double")).alias(f"a{i}")
+        for i in range(len(WEIGHT_SCALES))
+    ]
+    row = scored.agg(*hits).first()
+    return [row[f"a{i}"] or 0.0 for i in range(len(WEIGHT_SCALES))]
 
 
 def learned_weights(stats: DataFrame, known: DataFrame, global_mean: float, scale: float) -> DataFrame:
@@ -136,12 +156,9 @@ def learn_word_weights(
             F.count(F.lit(1)).alias("posts"), F.avg("consensus_class").alias("mean_class")
         ).where(F.col("posts") >= min_posts)
         stats = stats.persist()
-        best_scale, best_acc = 0.0, -1.0
-        for scale in WEIGHT_SCALES:
-            learned = learned_weights(stats, known, global_mean, scale).select("word", "weight")
-            acc = _rule_accuracy(tokens, labels, merge_weights(known, learned))
-            if acc > best_acc:
-                best_scale, best_acc = scale, acc
+        accuracies = _scale_accuracies(tokens, labels, known, stats, global_mean)
+        # The first best scale wins ties, so scale 0 (the list as is) is kept unless beaten.
+        best_scale = WEIGHT_SCALES[accuracies.index(max(accuracies))]
         learned_weights(stats, known, global_mean, best_scale).write.mode("overwrite").parquet(out_dir)
         stats.unpersist()
     finally:
