@@ -61,3 +61,21 @@ def test_model_stream_scoring_equals_batch(spark, sf01, scratch):
 
     assert keyed(got) == keyed(exp) and len(got) == ok.count()
     assert S.model_stream_scoring(spark, sf01, **kw).count() == len(got)
+
+
+def test_quality_bars_at_scale(spark, sf1, scratch):
+    """On at least 500 held-out posts, the model and the learned weights match or beat the word list."""
+    fp = posts_pd(sf1).set_index("post_id")
+    from conftest import weights_pd
+
+    listed = weights_pd(sf1)
+    held = M.sentiment_model_fit(spark, sf1, model_dir=os.path.join(scratch, "model")).toPandas()
+    assert len(held) >= 500
+    lexicon = held.post_id.map(lambda p: brute.text_class(fp.text.get(p), listed))
+    lexicon_acc = (lexicon == held.consensus_class).mean()
+    assert (held.predicted_class == held.consensus_class).mean() >= lexicon_acc
+    learned = M.word_weight_learning(spark, sf1).toPandas()
+    extended = dict(listed)
+    extended.update(dict(zip(learned.word, learned.weight)))
+    learned_cls = held.post_id.map(lambda p: brute.text_class(fp.text.get(p), extended))
+    assert (learned_cls == held.consensus_class).mean() >= lexicon_acc
