@@ -129,6 +129,13 @@ def hash_words(words: Words) -> np.ndarray:
     return out
 
 
+def hash_spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each ``start`` up to ``end``, from the words' hashes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(hashes)), dtype=np.uint64)])
+    back = _powers(pow(_BASE, -1, 1 << 64), len(hashes) + 1)[start]
+    return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
+
+
 def hash_windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``size`` consecutive words from each word on, and whether they lie in one text."""
     count = max(0, len(hashes) - size + 1)
