@@ -178,7 +178,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anchor_rows = map_texts(known, anchors, "doc_id long, anchor long")
     several = anchor_rows.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = anchor_rows.join(several.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    window_rows = map_texts(known.join(shared, "doc_id", "left").where("anchors is not null"), windows, "doc_id long, window long")
+    # Only left joins below: an inner one would filter the texts first, and so shuffle them a second time.
+    window_rows = map_texts(known.join(shared, "doc_id", "left"), windows, "doc_id long, window long")
     return map_texts(
         known.join(_with_first_source(window_rows, "window"), "doc_id", "left"),
         parse,
