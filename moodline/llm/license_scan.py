@@ -23,7 +23,7 @@ EQUIVALENT = (
     (r"\bnon infringement\b", "noninfringement"),
     (r"\bcopyright (owner|holder)s?\b", "copyright holder"),
     (r"\bcreative commons attribution\b", "cc by"),
-    (r"\b(and or|and)\b", "and"),
+    (r"\band or\b", "and"),
     (r"\b(v|ver|version) ?(?=\d)", "version "),
 )
 
@@ -35,10 +35,11 @@ def canonical_line(line: Column) -> Column:
 
 
 def canonical(text: Column) -> Column:
-    """Apply the equivalent spellings; they may span what were two lines."""
+    """Apply the equivalent spellings, which may span what were two lines, to a text that has any of them."""
+    changed = text
     for pattern, replacement in EQUIVALENT:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)
+        changed = F.regexp_replace(changed, pattern, replacement)
+    return F.when(text.rlike("|".join(pattern for pattern, _ in EQUIVALENT)), F.trim(changed)).otherwise(text)
 
 
 def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
