@@ -35,7 +35,7 @@ from moodline.llm.text_arrays import add_columns
 LONG_RUN = 256
 
 #: Chunks that a task keeps; beyond, the store starts anew (a chunk takes about 300 bytes).
-STORE_LIMIT = 400_000
+STORE_LIMIT = 200_000
 
 
 #: Characters that lower-casing and Unicode normalisation treat one by one.
@@ -152,6 +152,11 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def _forget_chunks(path: str) -> Callable[[], None]:
+    """Empties the store at the end of a task, as the process may wait long for its next one."""
+    return lambda: _encoder(path).store.clear()
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int) and ``decoded`` (the text that they stand for).
 
@@ -169,7 +174,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             "decoded": pa.array([d for _, d in both], pa.binary()).cast(pa.string()),
         }
 
-    return add_columns(docs, compute, "token_ids array<int>, decoded string")
+    return add_columns(docs, compute, "token_ids array<int>, decoded string", finish=_forget_chunks(tokenizer_path))
 
 
 def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -187,4 +192,4 @@ def encoding_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counts, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())
         return {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(ids, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())}
 
-    return add_columns(docs, compute, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return add_columns(docs, compute, "n_tokens long, ids_sha256 string, decoded_sha256 string", finish=_forget_chunks(tokenizer_path))

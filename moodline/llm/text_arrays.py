@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text bytes handled at once; a longer text forms a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 #: Most texts in a slice, so that a text's number in it takes 12 bits.
 SLICE_ROWS = 4096
@@ -169,19 +169,26 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema
     return docs.mapInArrow(run, schema)
 
 
-def add_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text") -> DataFrame:
+def add_columns(
+    docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", finish: Callable[[], None] | None = None
+) -> DataFrame:
     """``docs`` with the columns that ``compute`` derives, one value per row.
 
     A column of ``docs`` that has the name of a new one gives way to it.
+    ``finish`` is called at the end of each task.
     """
     new = StructType.fromDDL(schema)
     old = [f for f in docs.schema if f.name not in new.names]
     kept = [f.name for f in old]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                columns = {name: part.column(name) for name in kept}
-                yield pa.RecordBatch.from_pydict(columns | compute(part))
+        try:
+            for batch in batches:
+                for part in slices(batch, text):
+                    columns = {name: part.column(name) for name in kept}
+                    yield pa.RecordBatch.from_pydict(columns | compute(part))
+        finally:
+            if finish:
+                finish()
 
     return docs.mapInArrow(run, StructType([*old, *new]))
