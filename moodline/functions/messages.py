@@ -18,6 +18,7 @@ STATUS_MALFORMED = "malformed"
 #: Variant type names that count as JSON integers.
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+_END = "end of message"
 _OBJECT_START = r"\A[ \t\n\r]*\{"
 
 
@@ -28,8 +29,15 @@ def decode_utf8(value: Column | str) -> Column:
 
 
 def parse_object(value_text: Column) -> Column:
-    """The message body as a VARIANT when it is one JSON object, else null."""
-    return F.when(value_text.rlike(_OBJECT_START), F.try_parse_json(value_text))
+    """The message body as a VARIANT when it is one JSON object, else null.
+
+    The parser ignores what follows the first value, so the body is parsed as
+    the first of two list items: anything after the object moves or breaks the
+    second one.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value_text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(value_text.rlike(_OBJECT_START) & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field_type(obj: Column, path: str) -> Column:

@@ -105,15 +105,7 @@ def pagerank(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     )
     ranks = cut_lineage(ranks.repartition(parts, "id"))
-    conf = nodes.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    # Rounds shuffle into ``parts`` partitions, so each round's aggregation (with its
-    # map-side partial step) lines up with the edges and ranks partitioned above.
-    conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        ranks = _pagerank_rounds(ranks, norm, n, damping, tol, max_iter, cut_every)
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+    ranks = _pagerank_rounds(ranks, norm, n, damping, tol, max_iter, cut_every)
     return ranks.select("id", "rank")
 
 
@@ -121,7 +113,7 @@ def _pagerank_rounds(
     ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float, max_iter: int, cut_every: int
 ) -> DataFrame:
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    teleport = (1.0 - damping) / n
+    teleport, held = (1.0 - damping) / n, None
     null_bool, null_double = F.lit(None).cast("boolean"), F.lit(None).cast("double")
     for it in range(max_iter):
         # The ranks are referenced once per round (a left join from each node to
@@ -145,11 +137,14 @@ def _pagerank_rounds(
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
-        ranks = new.select("id", "has_out", "rank")
+        if held is not None:
+            held.unpersist()
+        held, ranks = new, new.select("id", "has_out", "rank")
         if delta < tol:
-            break
-    return ranks
+            result = cut_lineage(ranks)
+            held.unpersist()
+            return result
+    raise RuntimeError(f"PageRank did not settle within {max_iter} rounds")
 
 
 # --- connected components ---------------------------------------------------------------
@@ -195,5 +190,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         )
         if check.where(F.col("m") != F.col("m2")).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     comp = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     return comp.select(F.col("src").alias("id"), "component")

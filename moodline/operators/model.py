@@ -63,7 +63,7 @@ class SentimentModel:
     def predict(self, df: DataFrame, id_cols: Sequence[str], text_col: str = "text") -> DataFrame:
         """ids, predicted_class for every row; null or blank text gives 0."""
         scored = self.pipeline.transform(self.features(df, id_cols, text_col))
-        blank = F.col(text_col).isNull() | (F.trim(F.col(text_col)) == "")
+        blank = F.col(text_col).isNull() | ~F.col(text_col).rlike(r"\S")
         pred = F.when(blank, F.lit(0)).otherwise(F.col("prediction").cast("int"))
         return scored.select(*id_cols, pred.alias("predicted_class"))
 

@@ -12,6 +12,7 @@ overwrites its batch is visibly idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,22 +136,21 @@ def index_tolerant_outcomes(
     topics: Topics = O.POST_TOPICS,
     index_name: str = INDEX_NAME,
     out_dir: str | None = None,
-    max_doc_bytes: int = 2048,
+    make_transport: Callable[[], search_index.Transport] = search_index.accept_documents,
 ) -> DataFrame:
     """Index every enriched document, recording per document the outcome, past failures.
 
-    The default transport refuses documents whose body exceeds
-    ``max_doc_bytes`` (a per-document size limit of the receiving index);
-    accepted documents are written as bulk index files.  The outcomes are
+    ``make_transport`` makes the client that sends documents to an index; the
+    default one accepts all.  Accepted documents are also written as bulk index
+    files.  The outcomes are
     written once to an outcome table and read back.  Output: doc_id, result,
     error.
     """
     base = out_dir or fresh_dir(spark, "index_outcomes")
     parsed = load_messages(spark, data_dir, topics)
     docs = message_documents(parsed, load_word_weights(spark, data_dir), index_name)
-    make = search_index.size_limit_transport_factory(max_doc_bytes)
     # Outcomes are written once; the accepted documents then go to the index folder.
-    keyed_table.write_batch(search_index.index_tolerant(docs, make), join_path(base, "outcomes"), 0)
+    keyed_table.write_batch(search_index.index_tolerant(docs, make_transport), join_path(base, "outcomes"), 0)
     outcomes = keyed_table.read_current_rows(spark, join_path(base, "outcomes"), ["doc_id"])
     accepted = outcomes.where(F.col("result") == "created").select("doc_id")
     search_index.write_bulk(docs.join(accepted, "doc_id"), join_path(base, "index"), 0)

@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 #: Rows above which a "small" side (word list, term list) is joined with a

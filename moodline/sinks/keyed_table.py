@@ -16,7 +16,12 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, max_records_per_file: int = 1_000_000) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt of that batch."""
+    """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt of that batch.
+
+    The first write also leaves a batch -1 without rows, so that a table whose
+    batches are all empty can be read.
+    """
+    df.limit(0).write.mode("ignore").parquet(f"{table_dir}/batch_id=-1")
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")

@@ -116,11 +116,37 @@ def test_capture_then_index(spark, sf001, scratch):
         assert r.sentiment == brute.label(brute.text_class(text, ww))
 
 
+def refuse_long():
+    """Makes a made-up index client that refuses bodies above 700 bytes."""
+
+    def make():
+        return lambda chunk: [f"{len(b)} bytes exceed the limit" if len(b.encode()) > 700 else None for b in chunk["body"]]
+
+    return make
+
+
+def test_every_document_is_accepted_by_default(spark, sf01, scratch):
+    got = J.index_tolerant_outcomes(spark, sf01, out_dir=os.path.join(scratch, "all")).toPandas()
+    docs = J.message_index_backfill(spark, sf01, out_dir=os.path.join(scratch, "ib")).toPandas()
+    assert set(got.result) == {"created"} and set(got.doc_id) == set(docs.doc_id)
+
+
+def test_table_without_rows_can_be_read(spark, scratch):
+    from moodline.sinks import keyed_table, topic_folder
+
+    empty = spark.createDataFrame([], "row_key string, family string, qualifier string, value string")
+    keyed_table.write_batch(empty, os.path.join(scratch, "cells"), 0)
+    assert keyed_table.read_current_cells(spark, os.path.join(scratch, "cells")).collect() == []
+    values = spark.createDataFrame([], "post_id long, value string")
+    topic_folder.publish(topic_folder.as_messages(values, "t", "post_id"), os.path.join(scratch, "topic"))
+    assert topic_folder.read_topic(spark, os.path.join(scratch, "topic")).collect() == []
+
+
 def test_index_tolerant_outcomes(spark, sf001, scratch):
-    got = J.index_tolerant_outcomes(spark, sf001, out_dir=os.path.join(scratch, "tol"), max_doc_bytes=700).toPandas()
+    got = J.index_tolerant_outcomes(spark, sf001, out_dir=os.path.join(scratch, "tol"), make_transport=refuse_long()).toPandas()
     assert got.doc_id.is_unique
     assert set(got.result) == {"created", "failed"}
-    assert got[got.result == "failed"].error.str.contains("exceeds").all()
+    assert got[got.result == "failed"].error.str.contains("exceed").all()
     assert got[got.result == "created"].error.isna().all()
 
 
@@ -148,7 +174,7 @@ def test_tolerant_index_writes_only_accepted(spark, sf001, scratch):
     from moodline.sinks.search_index import read_indexed
 
     out = os.path.join(scratch, "tol2")
-    got = J.index_tolerant_outcomes(spark, sf001, out_dir=out, max_doc_bytes=700).toPandas()
+    got = J.index_tolerant_outcomes(spark, sf001, out_dir=out, make_transport=refuse_long()).toPandas()
     indexed = read_indexed(spark, os.path.join(out, "index")).toPandas()
     assert set(indexed.doc_id) == set(got[got.result == "created"].doc_id)
 

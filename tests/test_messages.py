@@ -59,6 +59,17 @@ def test_enrichment_keeps_fields_and_sets_one_label(spark, messages):
     assert brute.sha("posts.raw:0:0") in docs
 
 
+def test_only_one_object_is_a_message(spark):
+    from pyspark.sql import functions as F
+
+    from moodline.functions.messages import message_status, parse_object
+
+    bodies = ['{"text":"a"}', ' {"text":"a"} \n', '{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', '{"text":"a"},"end of message"', '[{"text":"a"}]', '{"id":1}', "{", ""]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", message_status(parse_object(F.col("body"))).alias("s"))
+    found = {r.body: r.s for r in rows.collect()}
+    assert [found[b] for b in bodies] == ["ok", "ok", *["malformed"] * 4, "no_text", "malformed", "malformed"]
+
+
 def test_clean_topics():
     assert O.clean_topics(" posts.raw , posts.retry,posts.raw,,") == ["posts.raw", "posts.retry"]
     assert O.clean_topics(None) is None
