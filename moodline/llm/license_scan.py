@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodline.llm.license_texts import LICENSE_TEXTS
 
 #: A line that only says who holds the copyright.
-COPYRIGHT_LINE = r"^\W*(copyright|\(c\)|©)\s.*|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = r"^\W*((copyright|\(c\)|©)\s.*|all rights reserved\W*)$"
 
 #: Spellings that mean the same, applied in this order to text in lower case without punctuation.
 EQUIVALENT = (
@@ -27,39 +27,53 @@ EQUIVALENT = (
     (r"\b(v|ver|version) ?(?=\d)", "version "),
 )
 
+#: No rule above applies to a text that has none of these.
+RULE_PARTS = ("licen", "released", "distributed", "available", "provided", "non infringement", "copyright", "creative commons", "and or")
+RULE_NUMBER = r"v(er|ersion)? ?\d"
+
 
 def canonical_line(line: Column) -> Column:
     """A line's canonical form; empty for copyright lines."""
-    lower = F.regexp_replace(F.lower(line), COPYRIGHT_LINE, "")
-    return F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "))
+    lower = F.lower(line)
+    about_rights = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("reserved")
+    words = F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "))
+    return F.when(about_rights & lower.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(words)
 
 
 def canonical(text: Column) -> Column:
-    """Apply the equivalent spellings, which may span what were two lines, to a text that has any of them."""
-    changed = text
+    """Apply the equivalent spellings, which may span what were two lines, to a text that can have any of them."""
+    changed, concerned = text, text.rlike(RULE_NUMBER)
     for pattern, replacement in EQUIVALENT:
         changed = F.regexp_replace(changed, pattern, replacement)
-    return F.when(text.rlike("|".join(pattern for pattern, _ in EQUIVALENT)), F.trim(changed)).otherwise(text)
+    for part in RULE_PARTS:
+        concerned = concerned | text.contains(part)
+    return F.when(concerned, F.trim(changed)).otherwise(text)
+
+
+def units(rows: DataFrame) -> DataFrame:
+    """``rows`` with a row for each whole text and each of its lines: ``form`` and ``whole_text``.
+
+    The lines are a column of their own, so that they are brought to their form once.
+    """
+    lines = F.filter(F.transform(F.split("text", "\n"), canonical_line), lambda line: line != "")
+    whole = F.array(F.struct(F.array_join("lines", " ").alias("form"), F.lit(True).alias("whole_text")))
+    several = F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>"))
+    single = F.transform(several, lambda line: F.struct(line.alias("form"), F.lit(False).alias("whole_text")))
+    formed = rows.where("text is not null").withColumn("lines", lines).drop("text").where(F.size("lines") > 0)
+    return formed.withColumn("unit", F.explode(F.concat(whole, single))).drop("lines").select("*", "unit.*").drop("unit")
 
 
 def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
     """Documents that are a known licence or have a line that is one.
 
     ``docs``: doc_id, text; other columns are ignored.  ``known``: (licence,
-    text) pairs, a list that fits on the driver.  Output: doc_id, license, whole_text (the entire
-    text is the licence, not just a line) and mentions (rows and lines that
-    say so).  Documents without a match, null and empty texts give no rows.
+    text) pairs, a list that fits on the driver.  Output: doc_id, license,
+    whole_text (the entire text is the licence, not just a line) and mentions
+    (rows and lines that say so).  Documents without a match, null and empty
+    texts give no rows.
     """
-    spark = docs.sparkSession
-
-    def units(text: Column) -> Column:
-        lines = F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda line: line != "")
-        whole = F.struct(F.array_join(lines, " ").alias("form"), F.lit(True).alias("whole_text"))
-        single = F.when(F.size(lines) > 1, F.transform(lines, lambda line: F.struct(line.alias("form"), F.lit(False).alias("whole_text"))))
-        return F.explode(F.concat(F.array(whole), F.coalesce(single, F.array().cast("array<struct<form:string,whole_text:boolean>>"))))
-
-    digest = F.sha2(canonical(F.col("unit.form")), 256).alias("digest")
-    digests = spark.createDataFrame(list(known), "license string, text string").select("license", units(F.col("text")).alias("unit"))
-    digests = digests.where("unit.whole_text").select("license", digest).distinct()
-    scanned = docs.select("doc_id", units(F.col("text")).alias("unit")).where("unit.form <> ''").select("doc_id", "unit.whole_text", digest)
+    digest = F.sha2(canonical(F.col("form")), 256).alias("digest")
+    texts = docs.sparkSession.createDataFrame(list(known), "license string, text string")
+    digests = units(texts).where("whole_text").select("license", digest).distinct()
+    scanned = units(docs.select("doc_id", "text")).select("doc_id", "whole_text", digest)
     return scanned.join(digests, "digest").groupBy("doc_id", "license").agg(F.max("whole_text").alias("whole_text"), F.count("*").alias("mentions"))
