@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -116,6 +117,28 @@ def test_near_duplicates_on_built_rows(spark):
     assert got == {1: 1, 2: 1, 3: 1}
 
 
+def test_near_duplicates_inside_a_crowded_template(spark):
+    """5,000 pairs of similarity about 0.95 inside one template whose texts are about 0.7 alike."""
+    rng = random.Random(7)
+    shared = [f"shared{i}" for i in range(60)]
+    rows = []
+    for pair in range(5000):
+        slots = [rng.randrange(12) for _ in range(14)]
+        twin = list(slots)
+        for slot in rng.sample(range(14), 2):
+            twin[slot] = (twin[slot] + 1 + rng.randrange(11)) % 12
+        for side, values in enumerate((slots, twin)):
+            rows.append((2 * pair + side, shared + [f"slot{i}_{v}" for i, v in enumerate(values)]))
+    df = spark.createDataFrame(rows, "id long, tokens array<string>")
+    got = {r["id"]: r["group_id"] for r in near_duplicate_groups(df).collect()}
+    together = sum(2 * p in got and got[2 * p] == got.get(2 * p + 1) for p in range(5000))
+    assert together >= 4500
+
+
+def test_near_duplicates_of_no_documents(spark):
+    assert near_duplicate_groups(spark.createDataFrame([], "id long, tokens array<string>")).count() == 0
+
+
 def test_near_duplicate_groups_table(spark, sf001):
     fp = posts_pd(sf001)
     sets = {p: set(brute.TOKEN.findall(t.lower())) for p, t in zip(fp.post_id, fp.text) if t}
