@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions.text import normalize_term, term_tokens
 
-#: Above this many active terms, matching switches from an in-row array test
-#: (which builds a small hash set per row) to a broadcast join on exploded tokens.
-INLINE_TERMS_LIMIT = 1_000
-
-
 def active_terms(tracked_terms: DataFrame) -> DataFrame:
     """Normalized active terms, one row per distinct term; malformed terms are ignored."""
     terms = tracked_terms.where(F.col("active")).select(normalize_term("term").alias("term"))
@@ -21,34 +16,17 @@ def active_terms(tracked_terms: DataFrame) -> DataFrame:
 def post_term_hits(posts: DataFrame, terms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (post, matched term): post_id, ``keep`` columns, term.
 
-    Post tokens are de-duplicated within the post before the lookup join, and
-    the term list (proven small) is broadcast, so the stream side never
-    shuffles.
+    Post tokens are de-duplicated within the post before the lookup join.
     """
-    from moodline.session import small_side
-
     tokens = posts.select(
         "post_id", *keep, F.explode(F.array_distinct(term_tokens("text"))).alias("term")
     )
-    return tokens.join(small_side(terms), "term").select("post_id", *keep, "term")
+    return tokens.join(terms, "term").select("post_id", *keep, "term")
 
 
 def matching_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Posts with at least one token equal to a term (null text never matches).
-
-    With a term list of checked, bounded size the test is one in-row
-    ``arrays_overlap`` against a literal array (no shuffle); beyond the bound
-    it becomes a semi join on exploded tokens.
-    """
-    n = terms.count()
-    if n <= INLINE_TERMS_LIMIT:
-        values = [r["term"] for r in terms.collect()]
-        if not values:
-            return posts.where(F.lit(False))
-        literal = F.array(*[F.lit(v) for v in values])
-        return posts.where(F.col("text").isNotNull() & F.arrays_overlap(term_tokens("text"), literal))
-    hits = post_term_hits(posts, terms).select("post_id")
-    return posts.join(hits, "post_id", "left_semi")
+    """Posts with at least one token equal to a term (null text never matches)."""
+    return posts.join(post_term_hits(posts, terms).select("post_id"), "post_id", "left_semi")
 
 
 def first_n(df: DataFrame, n: int, order: list[str]) -> DataFrame:

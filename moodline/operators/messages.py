@@ -40,8 +40,12 @@ def select_topics(records: DataFrame, topics: Iterable[str] | str | None) -> Dat
 
 
 def distinct_messages(records: DataFrame) -> DataFrame:
-    """One record per identity (topic, partition_id, offset_id); replays are identical copies."""
-    return records.dropDuplicates(IDENTITY)
+    """One record per identity (topic, partition_id, offset_id); replays are identical copies.
+
+    So records are distinct rows: a hash aggregation without a sort, after which
+    they stay hash-partitioned on the identity.
+    """
+    return records.repartition(*IDENTITY).distinct()
 
 
 def parse_messages(records: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from moodline.functions.text import is_hashtag, space_words, strip_first_char, tag_key
 
 
-def distinct_posts(feed_posts: DataFrame) -> DataFrame:
-    """One row per ``post_id``: redeliveries are identical copies and count once.
+def distinct_posts(feed_posts: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``post_id`` with the named ``columns`` (all, when none is named).
 
-    Hash-aggregates on ``post_id`` with a map-side partial step, so only one row
-    per post and map partition crosses the shuffle; the result stays
-    hash-partitioned on ``post_id`` for every later per-post step.
+    Redeliveries are identical copies, so posts are distinct rows: a hash
+    aggregation without a sort, and filters on any column move below the
+    shuffle.  The result stays hash-partitioned on ``post_id`` for every later
+    per-post step.
     """
-    return feed_posts.dropDuplicates(["post_id"])
+    wanted = feed_posts.select(*dict.fromkeys(["post_id", *columns])) if columns else feed_posts
+    return wanted.repartition("post_id").distinct()
 
 
 def post_words(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Word-weight sentiment scoring as a Spark plan.
 
 A text is split into sentences, each sentence into lower-case tokens; tokens
-are looked up in the word-weight table with an equi-join (broadcast when the
-table's size is proven small, shuffled otherwise) and summed per sentence.
+are looked up in the word-weight table with an equi-join (Spark broadcasts the
+table while it is small) and summed per sentence.
 The text takes the class of its longest sentence (UTF-16 units, first on
 ties).  All groupings are keyed by the caller's id columns first, so an input
 already hash-partitioned on them (for example after de-duplicating posts by
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions.labels import class_name, class_of_score, sentiment_label
 from moodline.functions.text import TOKEN_PATTERN, sentence_array, token_array, utf16_length
-from moodline.session import small_side
 
 
 def scoring_words(word_weights: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def score_sentences(sentences: DataFrame, id_cols: Sequence[str], word_weights:
     """
     keys = [*id_cols, "sentence_idx", "utf16_length"]
     tokens = sentences.select(*keys, F.explode_outer(token_array("sentence")).alias("token"))
-    words = small_side(scoring_words(word_weights))
+    words = scoring_words(word_weights)
     joined = tokens.join(words, tokens["token"] == words["word"], "left")
     scored = joined.groupBy(*keys).agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias("score"))
     return scored.withColumn("sentiment_class", class_of_score(F.col("score")))

@@ -11,7 +11,7 @@ from moodline.operators import sentiment as S
 from moodline.operators.ranking import top_k, top_k_per_group
 from moodline.plans.messages import label_counts
 from moodline.plans.posts import load_posts, load_word_weights, scored_posts
-from moodline.session import small_side
+from moodline.session import cut_lineage
 from moodline.functions.text import normalize_text, utf16_length
 from moodline.functions.time import utc_day, utc_hour
 from moodline.plans.scoring_sql import (
@@ -110,15 +110,14 @@ def reply_sentiment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    posts = load_posts(spark, data_dir)
-    sentences = S.split_sentences(posts.select("post_id", *keep, "text"), ["post_id", *keep])
+    sentences = S.split_sentences(load_posts(spark, data_dir, *keep, "text"), ["post_id", *keep])
     return S.tokenize_sentences(sentences, ["post_id", *keep])
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: token occurrences, those the word list knows, and their share."""
     tokens = _tokens(spark, data_dir, ("lang",))
-    words = small_side(S.scoring_words(load_word_weights(spark, data_dir)).select("word"))
+    words = S.scoring_words(load_word_weights(spark, data_dir)).select("word")
     known = tokens.join(words.withColumn("known", F.lit(1)), tokens["token"] == words["word"], "left")
     per_lang = known.groupBy("lang").agg(
         F.count(F.lit(1)).alias("tokens"), F.count("known").alias("matched")
@@ -129,7 +128,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_token_frequency(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens missing from the word list: rank, token, occurrences, posts."""
     tokens = _tokens(spark, data_dir)
-    words = small_side(S.scoring_words(load_word_weights(spark, data_dir)).select(F.col("word").alias("token")))
+    words = S.scoring_words(load_word_weights(spark, data_dir)).select(F.col("word").alias("token"))
     unknown = tokens.join(words, "token", "left_anti")
     # Per (token, post) first: collapses repeats inside a post before the per-token shuffle.
     per_post = unknown.groupBy("token", "post_id").agg(F.count(F.lit(1)).alias("n"))
@@ -140,7 +139,7 @@ def unknown_token_frequency(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized texts shared by at least two posts: text, posts, users, first_post_id."""
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "user_id", "text")
     norm = posts.select("post_id", "user_id", normalize_text("text").alias("text")).where(
         F.col("text").isNotNull() & (F.col("text") != "")
     )
@@ -158,7 +157,7 @@ def text_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     ``percentile_approx`` keeps a mergeable quantile sketch per group (relative
     rank error 1/accuracy), so a huge language never gathers in one task.
     """
-    posts = load_posts(spark, data_dir).where(F.col("text").isNotNull())
+    posts = load_posts(spark, data_dir, "lang", "text").where(F.col("text").isNotNull())
     length = utf16_length("text")
     q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
     per_lang = posts.groupBy("lang").agg(F.count(F.lit(1)).alias("posts"), q.alias("q"))
@@ -169,7 +168,7 @@ def text_length_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact distinct posts and a HyperLogLog++ estimate of distinct users."""
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "user_id", "created_at")
     day = utc_day("created_at").alias("day")
     return posts.groupBy(day).agg(
         F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("user_id", rsd).alias("users_approx")
@@ -182,7 +181,7 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 def _tag_sentiments(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     from moodline.functions.text import tag_key
 
-    tags = P.hashtag_sentiments(load_posts(spark, data_dir), load_word_weights(spark, data_dir), keep)
+    tags = P.hashtag_sentiments(load_posts(spark, data_dir, *keep, "text"), load_word_weights(spark, data_dir), keep)
     tags = tags.withColumn("tag", tag_key("tweet"))
     return tags.where(F.col("tag") != "")
 
@@ -247,36 +246,29 @@ def hashtag_daily_sentiment_change(spark: SparkSession, data_dir: str) -> DataFr
 
 def _post_tags(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (post, tag key) pairs."""
-    return P.tag_occurrences(load_posts(spark, data_dir), keep).select("post_id", *keep, "tag").distinct()
+    return P.tag_occurrences(load_posts(spark, data_dir, *keep, "text"), keep).select("post_id", *keep, "tag").distinct()
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered pairs of different tag keys used together: tag_a, tag_b, posts.
 
-    Pairs are generated inside each post only (the number of tags in one post is
-    bounded by its length), then counted with a partial aggregation.
+    Pairs are generated inside each post only, one tag at a time, then counted
+    with a partial aggregation.
     """
-    per_post = _post_tags(spark, data_dir).groupBy("post_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    n = F.size("tags")
-    pairs = per_post.where(n >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(0), n - 2),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n - 1), lambda j: F.struct(F.col("tags")[i].alias("a"), F.col("tags")[j].alias("b"))
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(F.count(F.lit(1)).alias("posts"))
+    per_post = _post_tags(spark, data_dir).groupBy("post_id").agg(F.collect_set("tag").alias("tags"))
+    first = per_post.select("tags", F.explode("tags").alias("tag_a"))
+    pairs = first.select("tag_a", F.explode(F.filter("tags", lambda tag: tag > F.col("tag_a"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def distinct_users_per_tag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag key: a HyperLogLog++ estimate (1% relative error) of distinct authors."""
-    tags = P.tag_occurrences(load_posts(spark, data_dir), ("user_id",))
-    return tags.groupBy("tag").agg(F.approx_count_distinct("user_id", 0.01).alias("users_approx"))
+    """Per tag key: its distinct authors.
+
+    The counts are exact: most tags have few authors, so distinct pairs of tag
+    and author take less room than a sketch for every tag in every task.
+    """
+    pairs = P.tag_occurrences(load_posts(spark, data_dir, "user_id", "text"), ("user_id",)).select("tag", "user_id").distinct()
+    return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("users_approx"))
 
 
 def heavy_hitter_tags_approx(spark: SparkSession, data_dir: str, s: float = 0.001) -> DataFrame:
@@ -286,9 +278,9 @@ def heavy_hitter_tags_approx(spark: SparkSession, data_dir: str, s: float = 0.00
     task, so even the hottest tag reaches the final step as a few partial
     counts, and the threshold is applied against the exact total.
     """
-    tags = P.tag_occurrences(load_posts(spark, data_dir))
-    total = tags.count()
-    per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("est_count"))
+    tags = P.tag_occurrences(load_posts(spark, data_dir, "text"))
+    per_tag = cut_lineage(tags.groupBy("tag").agg(F.count(F.lit(1)).alias("est_count")))
+    total = per_tag.agg(F.coalesce(F.sum("est_count"), F.lit(0))).first()[0]
     return per_tag.where(F.col("est_count") >= F.lit(float(s) * total)).select("tag", "est_count")
 
 
@@ -297,7 +289,7 @@ def heavy_hitter_tags_approx(spark: SparkSession, data_dir: str, s: float = 0.00
 
 def tracked_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized active term: matching posts, their authors, first and last post time."""
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "user_id", "created_at", "text")
     terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
     hits = C.post_term_hits(posts, terms, ("user_id", "created_at"))
     per_term = hits.groupBy("term").agg(
@@ -306,7 +298,7 @@ def tracked_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
     )
-    out = small_side(terms).join(per_term, "term", "left")
+    out = terms.join(per_term, "term", "left")
     return out.select(
         "term",
         F.coalesce("posts", F.lit(0)).alias("posts"),
@@ -322,7 +314,7 @@ def term_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: term, posts, negative, neutral, positive, unknown.  Terms without a
     matching post are left out.
     """
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "text")
     labels = S.score_texts(posts, ["post_id"], "text", load_word_weights(spark, data_dir))
     terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
     # Both sides come from the same post de-duplication, so the join needs no shuffle.

@@ -53,7 +53,7 @@ def hashtag_sentiment_backfill(
     Output: row_key, family, qualifier, value.
     """
     table = out_dir or fresh_dir(spark, "hashtag_cells")
-    keyed_table.write_batch(hashtag_cells(load_posts(spark, data_dir), load_word_weights(spark, data_dir)), table, batch_id)
+    keyed_table.write_batch(hashtag_cells(load_posts(spark, data_dir, "text"), load_word_weights(spark, data_dir)), table, batch_id)
     return keyed_table.read_current_cells(spark, table)
 
 
@@ -161,9 +161,9 @@ def index_tolerant_outcomes(
 
 
 def captured_posts(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "created_at", "user_id", "text")
     terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
-    hits = C.matching_posts(posts.select("post_id", "created_at", "user_id", "text"), terms)
+    hits = C.matching_posts(posts, terms)
     return C.first_n(hits, n, ["created_at", "post_id"])
 
 

@@ -15,7 +15,7 @@ from moodline.operators import sentiment as S
 from moodline.operators.model import fit_model, load_model, predict_texts
 from moodline.plans.posts import load_posts, load_word_weights
 from moodline.plans.ratings import rated_posts
-from moodline.session import fresh_dir, join_path, small_side
+from moodline.session import fresh_dir, join_path
 
 HOLDOUT_MOD = 5
 
@@ -77,7 +77,7 @@ def sentiment_model_predict(spark: SparkSession, data_dir: str, model_dir: str |
         model_dir = fresh_dir(spark, "sentiment_model")
         fit_and_save(spark, data_dir, model_dir)
     model = load_model(model_dir, spark)
-    posts = load_posts(spark, data_dir).select("post_id", "text")
+    posts = load_posts(spark, data_dir, "text")
     return predict_texts(model, posts, ["post_id"]).select("post_id", "predicted_class", "sentiment")
 
 
@@ -106,7 +106,7 @@ def _scale_accuracies(
     words = known.select(F.col("word").alias("token"), F.col("weight").alias("known")).join(
         stats.select("token", (F.col("mean_class") - F.lit(global_mean)).alias("shift")), "token", "full"
     )
-    joined = tokens.join(small_side(words), "token", "left")
+    joined = tokens.join(words, "token", "left")
     keys = ["post_id", "sentence_idx", "utf16_length"]
     sums = []
     for i, scale in enumerate(WEIGHT_SCALES):
@@ -132,7 +132,7 @@ def learned_weights(stats: DataFrame, known: DataFrame, global_mean: float, scal
     """word, weight for every candidate token: the listed weight if known, else the scaled shift."""
     shift = F.col("mean_class") - F.lit(global_mean)
     learned = F.least(F.lit(5), F.greatest(F.lit(-5), F.round(shift * F.lit(scale)))).cast("int")
-    with_known = stats.join(small_side(known.select(F.col("word").alias("token"), F.col("weight").alias("known"))), "token", "left")
+    with_known = stats.join(known.select(F.col("word").alias("token"), F.col("weight").alias("known")), "token", "left")
     return with_known.select(F.col("token").alias("word"), F.coalesce("known", learned).alias("weight"), "posts")
 
 

@@ -18,9 +18,9 @@ from moodline.plans.scoring_sql import (
 from moodline.sources import read_table
 
 
-def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct posts of ``feed_posts`` (redeliveries removed)."""
-    return P.distinct_posts(read_table(spark, data_dir, "feed_posts"))
+def load_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct posts of ``feed_posts`` with ``post_id`` and the named columns (all, when none is named)."""
+    return P.distinct_posts(read_table(spark, data_dir, "feed_posts"), *columns)
 
 
 def load_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +34,23 @@ def post_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post split at U+0020 into words with positions: post_id, pos, word."""
-    return P.post_words(load_posts(spark, data_dir))
+    return P.post_words(load_posts(spark, data_dir, "text"))
 
 
 def post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's ordered sentences: post_id, sentence_idx, sentence, utf16_length."""
-    return S.split_sentences(load_posts(spark, data_dir), ["post_id"])
+    return S.split_sentences(load_posts(spark, data_dir, "text"), ["post_id"])
 
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence's ordered lower-case tokens: post_id, sentence_idx, token_idx, token."""
-    sentences = S.split_sentences(load_posts(spark, data_dir), ["post_id"])
+    sentences = S.split_sentences(load_posts(spark, data_dir, "text"), ["post_id"])
     return S.tokenize_sentences(sentences, ["post_id"])
 
 
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence's summed word weight and class: post_id, sentence_idx, score, sentiment_class."""
-    sentences = S.split_sentences(load_posts(spark, data_dir), ["post_id"])
+    sentences = S.split_sentences(load_posts(spark, data_dir, "text"), ["post_id"])
     scored = S.score_sentences(sentences, ["post_id"], load_word_weights(spark, data_dir))
     return scored.select("post_id", "sentence_idx", "score", "sentiment_class")
 
@@ -61,20 +61,20 @@ def sentence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Sentences are scored on their keys only and joined back to their text;
     both sides keep the post_id partitioning, so the join adds no shuffle.
     """
-    sentences = S.split_sentences(load_posts(spark, data_dir), ["post_id"])
+    sentences = S.split_sentences(load_posts(spark, data_dir, "text"), ["post_id"])
     scored = S.score_sentences(sentences, ["post_id"], load_word_weights(spark, data_dir))
     return S.sentence_report(scored, sentences, ["post_id"])
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's class and label under the word-weight scorer: post_id, sentiment_class, sentiment."""
-    return S.score_texts(load_posts(spark, data_dir), ["post_id"], "text", load_word_weights(spark, data_dir))
+    return S.score_texts(load_posts(spark, data_dir, "text"), ["post_id"], "text", load_word_weights(spark, data_dir))
 
 
 def scored_posts(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
     """Distinct posts with their class and label, carrying the ``keep`` columns."""
     return S.score_texts(
-        load_posts(spark, data_dir), ["post_id", *keep], "text", load_word_weights(spark, data_dir)
+        load_posts(spark, data_dir, *keep, "text"), ["post_id", *keep], "text", load_word_weights(spark, data_dir)
     )
 
 
@@ -83,12 +83,12 @@ def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Output: post_id, pos, tweet, sentiment_class, sentiment.
     """
-    return P.hashtag_sentiments(load_posts(spark, data_dir), load_word_weights(spark, data_dir))
+    return P.hashtag_sentiments(load_posts(spark, data_dir, "text"), load_word_weights(spark, data_dir))
 
 
 def late_posts(spark: SparkSession, data_dir: str, lateness_seconds: float = 3600.0) -> DataFrame:
     """Posts that landed more than ``lateness_seconds`` after they were written."""
-    posts = load_posts(spark, data_dir)
+    posts = load_posts(spark, data_dir, "user_id", "created_at", "received_at")
     delay = F.unix_micros("received_at") - F.unix_micros("created_at")
     return posts.select(
         "post_id", "user_id", "created_at", "received_at", (delay / F.lit(1e6)).alias("delay_seconds")

@@ -29,7 +29,7 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts that have a consensus class: post_id, text, consensus_class."""
-    posts = load_posts(spark, data_dir).select("post_id", "text")
+    posts = load_posts(spark, data_dir, "text")
     return posts.join(load_consensus(spark, data_dir).select("post_id", "consensus_class"), "post_id")
 
 

@@ -1,11 +1,10 @@
-"""Session-level helpers: shared working folders and small-side checks."""
+"""Session-level helpers: shared working folders and lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 #: Session settings this library is tuned for on a large cluster.  Adaptive
 #: execution coalesces small shuffle partitions and splits skewed join
@@ -22,10 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-#: Rows above which a "small" side (word list, term list) is joined with a
-#: shuffle instead of being broadcast.  Both fixed tables are far below this.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def shared_base(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
@@ -53,18 +48,6 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
-def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``limit``.
-
-    The count runs on the executors and returns one number; above the limit
-    (default ``BROADCAST_ROW_LIMIT``) the frame is returned unchanged and the
-    join falls back to a shuffle join.
-    """
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_base(df.sparkSession)  # fail early with a clear message

@@ -179,14 +179,13 @@ def test_tolerant_index_writes_only_accepted(spark, sf001, scratch):
     assert set(indexed.doc_id) == set(got[got.result == "created"].doc_id)
 
 
-def test_term_matching_paths_agree(spark, odd, monkeypatch):
+def test_term_matching_takes_long_lists(spark, odd):
     from moodline.operators import capture as C
     from moodline.plans.posts import load_posts
     from moodline.sources import read_table
 
-    posts = load_posts(spark, odd).select("post_id", "created_at", "user_id", "text")
+    posts = load_posts(spark, odd, "text")
     terms = C.active_terms(read_table(spark, odd, "tracked_terms"))
-    inline = {r["post_id"] for r in C.matching_posts(posts, terms).collect()}
-    monkeypatch.setattr(C, "INLINE_TERMS_LIMIT", 0)
-    joined = {r["post_id"] for r in C.matching_posts(posts, terms).collect()}
-    assert inline == joined and inline
+    more = terms.unionByName(spark.range(5000).selectExpr("concat('unusedterm', id) AS term"))
+    found = {r["post_id"] for r in C.matching_posts(posts, terms).collect()}
+    assert found and found == {r["post_id"] for r in C.matching_posts(posts, more).collect()}

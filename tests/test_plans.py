@@ -44,3 +44,11 @@ def test_scan_prunes_columns_and_pushes_filters(static_plans, sf01):
     assert "ReadSchema: struct<post_id:bigint,text:string>" in plan
     consensus = physical(static_plans, ratings.rating_consensus(static_plans, sf01))
     assert shuffles(consensus) == 1
+
+
+def test_posts_are_distinct_without_a_sort_and_after_their_filters(static_plans, sf01):
+    for query in (posts.post_intake, posts.post_sentiment, posts.hashtag_occurrences, posts.late_posts):
+        plan = physical(static_plans, query(static_plans, sf01))
+        assert "SortAggregate" not in plan and "Sort [" not in plan, plan
+    late = physical(static_plans, posts.late_posts(static_plans, sf01))
+    assert late.index("Exchange hashpartitioning") < late.index("Filter"), late
