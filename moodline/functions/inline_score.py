@@ -2,50 +2,56 @@
 
 Streaming aggregations cannot follow the explode -> join -> group-by scorer
 (that would be a second stateful step), so streams score each text inside its
-row: sentences and tokens are arrays, weights come from a literal map built
-from a word-weight table of checked size, and the longest sentence is picked
-with ``array_max``.  The rules are those of the batch scorer.
+row: sentences and tokens are arrays, weights come from constant maps built
+from the word-weight table, and the longest sentence is picked with
+``array_max``.  The rules are those of the batch scorer.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.labels import class_of_score
 from moodline.functions.text import sentence_array, token_array, utf16_length
 
-#: Largest word list scored in-row; map lookups are linear, so larger lists
-#: should be scored with the join plan inside ``foreachBatch``.
-INLINE_WORDS_LIMIT = 5_000
+#: Words that share one small map; a lookup searches one such map only.
+WORDS_PER_MAP = 4
+
 
+def weight_maps(word_weights: DataFrame) -> Column:
+    """The scoring words as a constant array of small maps, each word in the map that its hash names.
 
-def weight_map(word_weights: DataFrame) -> Column:
-    """A literal ``map<string,int>`` of the scoring words (size checked before collecting)."""
+    Every row needs the whole list, so it is read once and becomes part of the
+    plan, like a broadcast word list.
+    """
     from moodline.operators.sentiment import scoring_words
 
-    words = scoring_words(word_weights)
-    n = words.count()
-    if n > INLINE_WORDS_LIMIT:
-        raise ValueError(
-            f"word list has {n} scoring words; in-row scoring takes at most {INLINE_WORDS_LIMIT}, "
-            "use the join scorer inside foreachBatch instead"
-        )
-    pairs = sorted((r["word"], int(r["weight"])) for r in words.collect())
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(w) for w, _ in pairs]), F.array(*[F.lit(v) for _, v in pairs])
-    )
+    words = [(row["word"], row["weight"]) for row in scoring_words(word_weights).collect()]
+    spark = word_weights.sparkSession
+    size = len(words) // WORDS_PER_MAP + 1
+    maps: list[dict[str, int]] = [{} for _ in range(size)]
+    if words:
+        placed = spark.createDataFrame(words, "word string, weight int").withColumn("place", _place(F.col("word"), size))
+        for row in placed.collect():
+            maps[row["place"]][row["word"]] = row["weight"]
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+
+
+def _place(word: Column, size: int | Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(size) if isinstance(size, int) else size).cast("int")
 
 
 def inline_class(text: Column, weights: Column) -> Column:
     """Class of a text under the word-weight rules, computed within the row (0 without sentences)."""
 
+    def weight(token: Column) -> Column:
+        return F.coalesce(F.try_element_at(weights[_place(token, F.size(weights))], token), F.lit(0))
+
     def sentence_score(s: Column) -> Column:
-        return F.aggregate(
-            token_array(s), F.lit(0), lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0))
-        )
+        return F.aggregate(token_array(s), F.lit(0), lambda total, token: total + weight(token))
 
     scored = F.transform(
         sentence_array(text),

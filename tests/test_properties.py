@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import weights_pd
 from moodline.functions import text as T
-from moodline.functions.inline_score import inline_class, weight_map
+from moodline.functions.inline_score import inline_class, weight_maps
 from moodline.operators import sentiment as S
 from moodline.plans import posts as Q
 
@@ -59,7 +59,7 @@ def test_scorers_agree_on_random_texts(spark):
     ww = {"good": 2, "bad": -2, "amazing": 4, "awful": -4, "x2": 1}
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     joined = {r["id"]: r["sentiment_class"] for r in S.score_texts(df, ["id"], "text", lexicon).collect()}
-    inline = {r["id"]: r["c"] for r in df.select("id", inline_class(F.col("text"), weight_map(lexicon)).alias("c")).collect()}
+    inline = {r["id"]: r["c"] for r in df.select("id", inline_class(F.col("text"), weight_maps(lexicon)).alias("c")).collect()}
     expected = {i: brute.text_class(t, ww) for i, t in enumerate(texts)}
     assert joined == expected
     assert inline == expected
@@ -69,7 +69,7 @@ def test_inline_scorer_matches_join_scorer_on_posts(spark, sf01):
     posts = Q.load_posts(spark, sf01)
     ww = Q.load_word_weights(spark, sf01)
     joined = S.score_texts(posts, ["post_id"], "text", ww).select("post_id", "sentiment_class")
-    inline = posts.select("post_id", inline_class(F.col("text"), weight_map(ww)).alias("inline"))
+    inline = posts.select("post_id", inline_class(F.col("text"), weight_maps(ww)).alias("inline"))
     diff = joined.join(inline, "post_id").where(F.col("sentiment_class") != F.col("inline"))
     assert diff.count() == 0
     assert weights_pd(sf01)
