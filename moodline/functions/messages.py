@@ -55,11 +55,16 @@ def integer_field(obj: Column, path: str) -> Column:
     return F.when(field_type(obj, path).isin(*INTEGER_TYPES), F.try_variant_get(obj, path, "bigint"))
 
 
-def message_status(obj: Column) -> Column:
-    """'malformed' unless one JSON object; 'no_text' unless top-level text is a string; else 'ok'."""
+def field_path(name: str) -> str:
+    """Path of a top-level field."""
+    return f"$['{name}']"
+
+
+def message_status(obj: Column, text_field: str = "text") -> Column:
+    """'malformed' unless one JSON object; 'no_text' unless its top-level text field is a string; else 'ok'."""
     return (
         F.when(obj.isNull(), F.lit(STATUS_MALFORMED))
-        .when(F.coalesce(field_type(obj, "$.text") != "STRING", F.lit(True)), F.lit(STATUS_NO_TEXT))
+        .when(F.coalesce(field_type(obj, field_path(text_field)) != "STRING", F.lit(True)), F.lit(STATUS_NO_TEXT))
         .otherwise(F.lit(STATUS_OK))
     )
 

@@ -48,13 +48,13 @@ def distinct_messages(records: DataFrame) -> DataFrame:
     return records.repartition(*IDENTITY).distinct()
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, text_field: str = "text") -> DataFrame:
     """Add value_text (decoded), obj (VARIANT or null), status and text (null unless ok)."""
     decoded = records.withColumn("value_text", M.decode_utf8("value"))
     parsed = decoded.withColumn("obj", M.parse_object(F.col("value_text")))
-    with_status = parsed.withColumn("status", M.message_status(F.col("obj")))
+    with_status = parsed.withColumn("status", M.message_status(F.col("obj"), text_field))
     return with_status.withColumn(
-        "text", F.when(F.col("status") == M.STATUS_OK, F.try_variant_get("obj", "$.text", "string"))
+        "text", F.when(F.col("status") == M.STATUS_OK, F.try_variant_get("obj", M.field_path(text_field), "string"))
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.time import utc_day
+
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
     """One non-null rating per (post_id, rater_id); repeated rows are copies.
@@ -34,6 +36,16 @@ def consensus(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_drift(ratings: DataFrame, consensus_df: DataFrame) -> DataFrame:
+    """Per rater and UTC week (its Monday): n_shared and mean_diff, class minus consensus, on shared posts."""
+    day = utc_day("rated_at")
+    shared = ratings.join(consensus_df.where("n_ratings >= 2"), "post_id")
+    return shared.groupBy("rater_id", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_shared"),
+        F.avg((F.col("sentiment_class") - F.col("consensus_class")).cast("double")).alias("mean_diff"),
+    )
+
+
 def rater_agreement(ratings: DataFrame, consensus_df: DataFrame) -> DataFrame:
     """Per rater: n_rated, n_shared, agree_rate and mean_abs_diff on shared posts."""
     joined = ratings.join(consensus_df, "post_id")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.operators import capture as C
@@ -230,8 +232,6 @@ def hashtag_daily_sentiment_change(spark: SparkSession, data_dir: str) -> DataFr
     has at most one row per day, so its window partition stays small however
     often the tag is used.
     """
-    from pyspark.sql import Window
-
     tags = _tag_sentiments(spark, data_dir, ("created_at",))
     per = tags.groupBy(utc_day("created_at").alias("day"), "tag").agg(
         F.count(F.lit(1)).alias("occurrences"),
@@ -284,6 +284,23 @@ def heavy_hitter_tags_approx(spark: SparkSession, data_dir: str, s: float = 0.00
     return per_tag.where(F.col("est_count") >= F.lit(float(s) * total)).select("tag", "est_count")
 
 
+def hashtag_opinion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people think about each tag: the mean over its authors of each author's mean post class.
+
+    Every author has one voice, however often they post.  Output: tag, posts,
+    authors, opinion (0 to 4).
+    """
+    posts = load_posts(spark, data_dir, "user_id", "text")
+    classes = S.score_texts(posts, ["post_id"], "text", load_word_weights(spark, data_dir))
+    tags = P.tag_occurrences(posts, ("user_id",)).select("post_id", "user_id", "tag").distinct()
+    voices = tags.join(classes, "post_id").groupBy("tag", "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(F.col("sentiment_class").cast("double")).alias("voice")
+    )
+    return voices.groupBy("tag").agg(
+        F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("authors"), F.avg("voice").alias("opinion")
+    )
+
+
 # --- tracked terms ---------------------------------------------------------------------
 
 
@@ -322,6 +339,32 @@ def term_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_counts(hits, ["term"], "posts")
 
 
+def tracked_term_surges(spark: SparkSession, data_dir: str, factor: float = 3, minimum: int = 3) -> DataFrame:
+    """Hours in which a term draws far more negative posts than in the day before.
+
+    An hour counts with at least ``minimum`` (1 or more) negative posts and
+    ``factor`` times the mean of the 24 hours before it.  The first day of the
+    posts has no day before it and gives no rows.  Output: hour, term, negative,
+    baseline.
+    """
+    posts = load_posts(spark, data_dir, "created_at", "text")
+    classes = S.score_texts(posts, ["post_id"], "text", load_word_weights(spark, data_dir))
+    terms = C.active_terms(read_table(spark, data_dir, "tracked_terms"))
+    hits = C.post_term_hits(posts, terms, ("created_at",)).join(classes.where("sentiment_class <= 1"), "post_id")
+    hourly = hits.groupBy("term", utc_hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("negative"))
+    # A term has one row an hour, so its window stays small however often it is used.
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    start = read_table(spark, data_dir, "feed_posts").agg(F.floor(F.unix_seconds(F.min("created_at")) / 3600)).first()[0]
+    day_before = Window.partitionBy("term").orderBy(number).rangeBetween(-24, -1)
+    before = hourly.withColumn("before", F.coalesce(F.sum("negative").over(day_before), F.lit(0)))
+    surges = before.where(
+        (F.col("negative") >= minimum)
+        & (F.col("negative") * 24 >= F.lit(Decimal(str(factor))) * F.col("before"))
+        & (number >= F.lit(start) + 24)
+    )
+    return surges.select("hour", "term", "negative", (F.col("before") / 24).alias("baseline"))
+
+
 #: DuckDB SQL computing hourly_sentiment.
 HOURLY_SENTIMENT_SQL = "WITH " + SCORED_POSTS_CTES + """
 SELECT date_trunc('hour', created_at) AS hour, count(*) AS posts,
@@ -408,6 +451,31 @@ SELECT t.term, count(h.post_id) AS posts, count(DISTINCT p.user_id) AS users,
 FROM terms t LEFT JOIN term_hits h USING (term) LEFT JOIN posts p USING (post_id)
 GROUP BY t.term"""
 
+#: DuckDB SQL computing tracked_term_surges with factor 3 and minimum 3.
+TRACKED_TERM_SURGES_SQL = "WITH " + SCORED_POSTS_CTES + ",\n" + TERM_HITS_CTES + """,
+hourly AS (
+  SELECT h.term, date_trunc('hour', s.created_at) AS hour, count(*) AS negative
+  FROM term_hits h JOIN scored s USING (post_id) WHERE s.cls <= 1 GROUP BY 1, 2
+), before AS (
+  SELECT a.hour, a.term, a.negative, coalesce(sum(b.negative), 0) AS day_before
+  FROM hourly a LEFT JOIN hourly b
+    ON b.term = a.term AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR
+  GROUP BY ALL
+)
+SELECT hour, term, negative, day_before / 24 AS baseline FROM before
+WHERE negative >= 3 AND negative * 24 >= 3 * day_before
+  AND hour >= (SELECT date_trunc('hour', min(created_at)) + INTERVAL 24 HOUR FROM feed_posts)"""
+
+#: DuckDB SQL computing hashtag_opinion.
+HASHTAG_OPINION_SQL = "WITH " + SCORED_POSTS_CTES + f""",
+{WORDS_CTE},
+{TAG_ROWS_CTES},
+voices AS (
+  SELECT t.tag, s.user_id, count(*) AS posts, avg(s.cls) AS voice
+  FROM (SELECT DISTINCT post_id, tag FROM tag_rows WHERE tag <> '') t JOIN scored s USING (post_id) GROUP BY 1, 2
+)
+SELECT tag, sum(posts)::BIGINT AS posts, count(*) AS authors, avg(voice) AS opinion FROM voices GROUP BY tag"""
+
 #: DuckDB SQL computing term_sentiment_mix.
 TERM_SENTIMENT_MIX_SQL = (
     "WITH "

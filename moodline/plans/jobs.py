@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.keys import identity_key
+from moodline.functions.messages import integer_field
 from moodline.operators import capture as C
 from moodline.operators import messages as O
 from moodline.operators.posts import hashtag_sentiments
 from moodline.plans.messages import Topics, load_messages
 from moodline.plans.posts import load_posts, load_word_weights
 from moodline.session import fresh_dir, join_path
-from moodline.sinks import keyed_table, search_index, topic_folder
+from moodline.sinks import clients, keyed_table, search_index, topic_folder
 from moodline.plans.scoring_sql import DISTINCT_POSTS_CTE, TAG_ROWS_CTES, TERM_HITS_CTES, WORDS_CTE
 from moodline.sources import read_table
 
@@ -100,11 +101,13 @@ def message_sentiment_backfill(
 # --- message index ---------------------------------------------------------------
 
 
-def message_documents(parsed: DataFrame, word_weights: DataFrame, index_name: str) -> DataFrame:
+def message_documents(
+    parsed: DataFrame, word_weights: DataFrame, index_name: str, field: str = "sentiment"
+) -> DataFrame:
     """One search document per ok message, labelled with the sentiment of its text as is."""
     ok = O.ok_messages(parsed)
     labels = O.score_messages(ok.select(*O.IDENTITY, "text"), word_weights, strip_hashes=False)
-    return O.enrich_documents(ok, labels, index_name)
+    return O.enrich_documents(ok, labels, index_name, field)
 
 
 def message_index_backfill(
@@ -157,6 +160,49 @@ def index_tolerant_outcomes(
     return outcomes.select("doc_id", "result", "error")
 
 
+def post_index_sync(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics = O.POST_TOPICS,
+    index_name: str = INDEX_NAME,
+    make_client: Callable[[], clients.Client] | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One index request per post: its latest message as document, or its removal after a delete notice.
+
+    Requests carry the post id as document id, so sending them again leaves the
+    index unchanged.  They are written to a table and, with ``make_client``,
+    sent through the caller's index client.  Output: post_id, action ('index' or
+    'delete'), body (null for 'delete').
+    """
+    base = out_dir or fresh_dir(spark, "post_index")
+    parsed = load_messages(spark, data_dir, topics)
+    message = F.when(F.col("status") == "ok", integer_field(F.col("obj"), "$.id"))
+    version = F.struct("topic_ts", *O.IDENTITY)
+    roles = F.array(
+        F.struct(message.alias("post_id"), version.alias("version")),
+        F.struct(integer_field(F.col("obj"), "$.delete.status.id").alias("post_id"), F.lit(None).alias("version")),
+    )
+    named = parsed.select(F.explode(roles).alias("r")).select("r.*").where("post_id IS NOT NULL")
+    per_post = named.groupBy("post_id").agg(
+        F.max("version").alias("latest"), F.bool_or(F.col("version").isNull()).alias("deleted")
+    )
+    # Only the messages that win are scored.
+    latest = per_post.where("NOT deleted").select("post_id", *[F.col(f"latest.{c}").alias(c) for c in O.IDENTITY])
+    docs = message_documents(
+        parsed.join(latest.select(*O.IDENTITY), O.IDENTITY, "left_semi"), load_word_weights(spark, data_dir), index_name
+    )
+    indexed = latest.select("post_id", identity_key(*O.IDENTITY).alias("doc_id")).join(docs, "doc_id")
+    requests = indexed.select("post_id", F.lit("index").alias("action"), "body").unionByName(
+        per_post.where("deleted").select("post_id", F.lit("delete").alias("action"), F.lit(None).cast("string").alias("body"))
+    )
+    keyed_table.write_batch(requests, join_path(base, "requests"), 0)
+    written = keyed_table.read_batches(spark, join_path(base, "requests")).select("post_id", "action", "body")
+    if make_client is not None:
+        clients.send_rows(written, make_client)
+    return written
+
+
 # --- tracked capture -------------------------------------------------------------
 
 
@@ -262,6 +308,42 @@ def message_sentiment_upsert(
     return store_current(store.unionByName(written))
 
 
+def missed_message_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    make_client: Callable[[], clients.Client] | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score the messages whose cells the keyed store lacks, and write only those.
+
+    A message is stored when the store has a text cell and a sentiment cell for
+    it, of any version.  The missing rows are written to a table and, with
+    ``make_client``, sent through the caller's store client, both cells of a
+    message together.  Output: row_key, topic, partition_id, offset_id, tweet,
+    sentiment (the two cell values).
+    """
+    base = out_dir or fresh_dir(spark, "missed_messages")
+    cells = read_table(spark, data_dir, "store_cells").where("family = 'cf'")
+    stored = cells.groupBy("row_key").agg(
+        F.bool_or(F.col("qualifier") == "tweet").alias("has_text"),
+        F.bool_or(F.col("qualifier") == "sentiment").alias("has_label"),
+    ).where("has_text AND has_label")
+    ok = O.ok_messages(load_messages(spark, data_dir, O.POST_TOPICS)).select(*O.IDENTITY, "text")
+    missed = ok.withColumn("row_key", identity_key(*O.IDENTITY)).join(stored, "row_key", "left_anti")
+    labels = O.score_messages(missed, load_word_weights(spark, data_dir), strip_hashes=True)
+    rows = missed.join(labels, O.IDENTITY).select(
+        "row_key",
+        *O.IDENTITY,
+        F.encode("text", "UTF-8").alias("tweet"),
+        F.encode("sentiment", "UTF-8").alias("sentiment"),
+    )
+    keyed_table.write_batch(rows, join_path(base, "rows"), 0)
+    written = keyed_table.read_batches(spark, join_path(base, "rows")).drop("batch_id")
+    if make_client is not None:
+        clients.send_rows(written, make_client)
+    return written
+
+
 #: DuckDB SQL computing tracked_capture_publish with N = 1,000.
 TRACKED_CAPTURE_PUBLISH_SQL = f"""WITH {DISTINCT_POSTS_CTE},
 {TERM_HITS_CTES}

@@ -27,6 +27,12 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rater_agreement(ratings, R.consensus(ratings))
 
 
+def rater_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater and week: how far its classes lie above or below the consensus on shared posts."""
+    ratings = R.distinct_ratings(read_table(spark, data_dir, "sentiment_ratings"))
+    return R.rater_drift(ratings, R.consensus(ratings))
+
+
 def rated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts that have a consensus class: post_id, text, consensus_class."""
     posts = load_posts(spark, data_dir, "text")
@@ -78,6 +84,18 @@ GROUP BY r.rater_id
 """
 
 
+#: DuckDB SQL computing rater_drift.
+RATER_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT post_id, rater_id, sentiment_class, rated_at
+  FROM sentiment_ratings WHERE sentiment_class IS NOT NULL
+), c AS ({RATING_CONSENSUS_SQL})
+SELECT r.rater_id, CAST(date_trunc('week', r.rated_at) AS DATE) AS week_start, count(*) AS n_shared,
+       avg((r.sentiment_class - c.consensus_class)::DOUBLE) AS mean_diff
+FROM r JOIN c USING (post_id) WHERE c.n_ratings >= 2
+GROUP BY 1, 2
+"""
+
 #: DuckDB SQL computing lexicon_vs_ratings_confusion.
 LEXICON_VS_RATINGS_CONFUSION_SQL = (
     "WITH "
