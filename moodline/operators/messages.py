@@ -58,6 +58,17 @@ def parse_messages(records: DataFrame, text_field: str = "text") -> DataFrame:
     )
 
 
+def for_outputs(parsed: DataFrame) -> DataFrame:
+    """What cells, documents and rejects are made from: the parsed object, or the raw bytes of a reject.
+
+    Jobs that write several outputs hold only this in memory.
+    """
+    ok = F.col("status") == M.STATUS_OK
+    return parsed.select(
+        *IDENTITY, "status", "text", F.when(ok, F.col("obj")).alias("obj"), F.when(~ok, F.col("value")).alias("value")
+    )
+
+
 def ok_messages(parsed: DataFrame) -> DataFrame:
     """Parsed messages whose status is 'ok' (a JSON object with a string ``text``)."""
     return parsed.where(F.col("status") == M.STATUS_OK)

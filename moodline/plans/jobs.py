@@ -89,7 +89,7 @@ def message_sentiment_backfill(
     cells and the rejects are written from them.
     """
     base = out_dir or fresh_dir(spark, "message_cells")
-    parsed = load_messages(spark, data_dir, topics).persist()
+    parsed = O.for_outputs(load_messages(spark, data_dir, topics)).persist()
     try:
         keyed_table.write_batch(message_cells(parsed, load_word_weights(spark, data_dir)), join_path(base, "cells"), batch_id)
         keyed_table.write_batch(O.rejects(parsed), join_path(base, "rejects"), batch_id)
@@ -123,7 +123,7 @@ def message_index_backfill(
     Output: index_name, doc_id, body.
     """
     base = out_dir or fresh_dir(spark, "message_index")
-    parsed = load_messages(spark, data_dir, topics).persist()
+    parsed = O.for_outputs(load_messages(spark, data_dir, topics)).persist()
     try:
         docs = message_documents(parsed, load_word_weights(spark, data_dir), index_name)
         search_index.write_bulk(docs, join_path(base, "index"), batch_id)
@@ -151,7 +151,10 @@ def index_tolerant_outcomes(
     """
     base = out_dir or fresh_dir(spark, "index_outcomes")
     parsed = load_messages(spark, data_dir, topics)
-    docs = message_documents(parsed, load_word_weights(spark, data_dir), index_name)
+    keyed_table.write_batch(
+        message_documents(parsed, load_word_weights(spark, data_dir), index_name), join_path(base, "documents"), 0
+    )
+    docs = keyed_table.read_batches(spark, join_path(base, "documents")).drop("batch_id")
     # Outcomes are written once; the accepted documents then go to the index folder.
     keyed_table.write_batch(search_index.index_tolerant(docs, make_transport), join_path(base, "outcomes"), 0)
     outcomes = keyed_table.read_current_rows(spark, join_path(base, "outcomes"), ["doc_id"])

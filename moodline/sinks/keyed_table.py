@@ -44,6 +44,17 @@ def current(df: DataFrame, key: list[str], order_col: str = "batch_id") -> DataF
     return df.groupBy(*key).agg(latest).select(*key, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
+def compact(spark: SparkSession, table_dir: str, new_dir: str, key: list[str]) -> None:
+    """Write the current rows of a table as one batch of a new table, which then replaces it.
+
+    The batch keeps the number of the latest one, so that a stream goes on
+    writing to the new table.  The old table stays as it is.
+    """
+    rows = read_batches(spark, table_dir)
+    latest = rows.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+    write_batch(current(rows, key), new_dir, latest)
+
+
 def read_current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current cells of the table: row_key, family, qualifier, value."""
     return current(read_batches(spark, table_dir).select(*CELL_KEY, "value", "batch_id"), CELL_KEY)

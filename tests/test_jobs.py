@@ -189,3 +189,19 @@ def test_term_matching_takes_long_lists(spark, odd):
     more = terms.unionByName(spark.range(5000).selectExpr("concat('unusedterm', id) AS term"))
     found = {r["post_id"] for r in C.matching_posts(posts, terms).collect()}
     assert found and found == {r["post_id"] for r in C.matching_posts(posts, more).collect()}
+
+
+def test_compaction_keeps_the_current_cells(spark, scratch):
+    from moodline.sinks import keyed_table
+
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    for batch, value in enumerate(("first", "second", "third")):
+        cells = spark.createDataFrame(
+            [("a", "cf", "tweet", value.encode()), (f"b{batch}", "cf", "tweet", value.encode())],
+            "row_key string, family string, qualifier string, value binary",
+        )
+        keyed_table.write_batch(cells, old, batch)
+    keyed_table.compact(spark, old, new, keyed_table.CELL_KEY)
+    before, after = (sorted(map(tuple, keyed_table.read_current_cells(spark, d).collect())) for d in (old, new))
+    assert before == after and len(after) == 4
+    assert keyed_table.read_batches(spark, new).count() == 4
