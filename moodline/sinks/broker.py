@@ -28,10 +28,14 @@ def broker_records(rows: DataFrame) -> DataFrame:
 
 
 def source_messages(records: DataFrame) -> DataFrame:
-    """Broker records -> target, topic, partition_id, offset_id, value; one row for each source message."""
+    """Broker records -> target, topic, partition_id, offset_id, value; one row for each source message.
+
+    Records of other publishers, which name no source message, are left out.
+    """
     named = records.withColumn("source", F.map_from_entries("headers"))
     source = [F.decode(F.col("source")[name], "UTF-8").cast(kind).alias(name) for name, kind in IDENTITY.items()]
-    return named.select(F.col("topic").alias("target"), *source, "value").dropDuplicates(list(IDENTITY))
+    rows = named.select(F.col("topic").alias("target"), *source, "value")
+    return rows.where("topic IS NOT NULL").dropDuplicates(list(IDENTITY))
 
 
 def write_records(records: DataFrame, options: Mapping[str, str]) -> None:
