@@ -4,6 +4,8 @@ Candidates are long runs of key-like characters with a digit, and values assigne
 to a name such as ``token``.  The forest judges each by its length, how often
 neighbouring characters change their kind, how much of it consists of words that
 its document uses elsewhere, the path it comes from and the words before it.
+It learns from the findings of ``secret_examples``, so that a verdict does not
+depend on what else a corpus holds.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.llm.secret_examples import labelled_texts
 from moodline.session import cut_lineage
 
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.ASCII)
@@ -28,7 +31,7 @@ LETTERS = re.compile(r"[a-z]{3,}")
 
 FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "sample_path", "credential_name", "assigned", "quoted", "placeholder")
 
-FINDING = "doc_key long, doc_id long, start int, length int, value_sha256 string, features array<double>, label int"
+FINDING = "doc_key long, doc_id long, start int, length int, value_sha256 string, features array<double>"
 
 
 def _kind(character: str) -> int:
@@ -65,21 +68,12 @@ def describe(text: str, start: int, end: int, words: set[str], path: str) -> lis
     ]
 
 
-def label_by_form(features: list[float]) -> int | None:
-    """1 or 0 for candidates whose form settles the matter, else None.
-
-    A quoted value of 32 characters or more, letters and digits, assigned to a
-    credential's name is a secret.  A number, a placeholder and ordinary words
-    are none.
-    """
-    of = dict(zip(FEATURES, features, strict=True))
-    if of["digits"] == 1 or of["placeholder"] or of["dictionary"] > 0.5:
-        return 0
-    return 1 if of["length"] >= 32 and 0 < of["digits"] and of["credential_name"] and of["assigned"] and of["quoted"] else None
+def plain_words(text: str) -> set[str]:
+    return set(LETTERS.findall(" ".join(w for w in text.lower().split() if len(w) < 16)))
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """All candidates of all whole texts: where they are, a digest of the value, features and label.
+    """All candidates of all whole texts: where they are, a digest of the value, and features.
 
     ``docs``: doc_id, text and the column named by ``path``.  ``start`` counts
     code points from 1.  ``doc_key`` tells documents apart even where ids repeat.
@@ -90,16 +84,16 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         import hashlib
 
         schema = pa.schema([("doc_key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32()),
-                            ("value_sha256", pa.string()), ("features", pa.list_(pa.float64())), ("label", pa.int32())])
+                            ("value_sha256", pa.string()), ("features", pa.list_(pa.float64()))])
         for batch in batches:
             found = []
             for key, doc_id, where, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 spans = candidates(text or "")
-                words = set(LETTERS.findall(" ".join(w for w in text.lower().split() if len(w) < 16))) if spans else set()
+                words = plain_words(text) if spans else set()
                 for start, end in spans:
                     features = describe(text, start, end, words, where)
                     digest = hashlib.sha256(text[start:end].encode()).hexdigest()
-                    found.append((key, doc_id, start + 1, end - start, digest, features, label_by_form(features)))
+                    found.append((key, doc_id, start + 1, end - start, digest, features))
             if found:
                 yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*found, strict=True), strict=True)), schema)
 
@@ -110,39 +104,45 @@ def document_key(path: str = "source"):
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce(path, F.lit("")), F.coalesce("text", F.lit("")))
 
 
-def fit_filter(labelled: DataFrame, most_rows: int = 20_000, trees: int = 20, depth: int = 5) -> RandomForestClassificationModel | None:
-    """A forest from findings with ``features`` and ``label``; None unless both labels occur.
+def known_findings() -> list[tuple[list[float], float]]:
+    """Features and label of the findings that ship with the scan."""
+    return [
+        (describe(text, start, end, plain_words(text), ""), float(label))
+        for text, label in labelled_texts()
+        for start, end in candidates(text)
+    ]
+
+
+def fit_filter(
+    spark: SparkSession, labelled: DataFrame | None = None, most_rows: int = 20_000, trees: int = 20, depth: int = 5
+) -> RandomForestClassificationModel:
+    """A forest from the known findings and, if given, ``labelled`` ones with value_sha256, features and label.
 
-    It learns from at most ``most_rows`` findings of each label, chosen by a
-    hash of their value, so that many copies of one secret count once.
+    It learns from at most ``most_rows`` labelled findings of each label, chosen
+    by a hash of their value, so that many copies of one secret count once.
     """
-    known = labelled.where("label is not null").select("value_sha256", "features", "label").dropDuplicates(["value_sha256"])
-    sample = None
-    for label in (0, 1):
-        part = known.where(F.col("label") == label).orderBy("value_sha256").limit(most_rows)
-        sample = part if sample is None else sample.unionByName(part)
-    sample = cut_lineage(sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
-    if sample.select("label").distinct().count() < 2:
-        return None
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(sample)
+    # One partition: the forest's samples depend on how rows are dealt out.
+    sample = spark.createDataFrame(known_findings(), "features array<double>, label double").coalesce(1)
+    if labelled is not None:
+        known = labelled.where("label is not null").select("value_sha256", "features", "label").dropDuplicates(["value_sha256"])
+        for label in (0, 1):
+            part = known.where(F.col("label") == label).orderBy("value_sha256").limit(most_rows)
+            sample = sample.unionByName(part.select("features", F.col("label").cast("double").alias("label")))
+        sample = cut_lineage(sample)
+    rows = sample.select(array_to_vector("features").alias("features"), "label")
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
 
 
 def scan_secrets(docs: DataFrame, path: str = "source", min_probability: float = 0.5, labelled: DataFrame | None = None) -> DataFrame:
     """Every candidate with the forest's ``probability`` that it is a secret, and ``is_secret``.
 
     ``labelled``: findings with value_sha256, features and label, as from an
-    audit; left out, the forest learns from the candidates whose form settles
-    their label.  If these are all alike, nothing can be learned and every
-    candidate counts as a secret.  Texts without candidates, null or empty give
-    no rows.  Columns of ``docs`` other than doc_id, text and ``path`` are ignored.
+    audit, from which the forest learns besides the known ones.  Texts without
+    candidates, null or empty give no rows.  Columns of ``docs`` other than doc_id, text and ``path`` are ignored.
     """
     found = cut_lineage(find_candidates(docs, path))
-    model = fit_filter(found if labelled is None else labelled)
-    if model is None:
-        judged = found.withColumn("probability", F.lit(1.0))
-    else:
-        scored = model.transform(found.withColumn("features", array_to_vector("features")))
-        judged = scored.withColumn("probability", vector_to_array("probability")[1])
+    scored = fit_filter(docs.sparkSession, labelled).transform(found.withColumn("features", array_to_vector("features")))
+    judged = scored.withColumn("probability", vector_to_array("probability")[1])
     return judged.select(
         "doc_key", "doc_id", "start", "length", "value_sha256", "probability", (F.col("probability") >= min_probability).alias("is_secret")
     )
