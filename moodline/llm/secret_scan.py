@@ -1,9 +1,10 @@
 """Credentials in texts: candidates by pattern, false positives removed by a random forest.
 
-Candidates are long runs of key-like characters with a digit, and values assigned
-to a name such as ``token``.  The forest judges each by its length, how often
+Candidates are long runs of key-like characters with a digit or a key's prefix,
+and values assigned to a name such as ``token``.  The forest judges each by its length, how often
 neighbouring characters change their kind, how much of it consists of words that
-its document uses elsewhere, the path it comes from and the words before it.
+its document uses elsewhere, the path it comes from, the words before it, and
+forms of its own such as a UUID or the prefix of a service's keys.
 It learns from the findings of ``secret_examples``, so that a verdict does not
 depend on what else a corpus holds.
 """
@@ -19,17 +20,27 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm.secret_examples import labelled_texts
+from moodline.llm.secret_examples import HEX, labelled_texts
 from moodline.session import cut_lineage
 
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.ASCII)
-ASSIGNED = re.compile(r"[:=]\s*[\"']?([^\s\"']{8,})", re.ASCII)
-CREDENTIAL_NAME = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential", re.IGNORECASE)
+#: A whole run of key-like characters, with the padding of encoded data; the name in ``NAME=value`` is none.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?!=[^\s=])={0,2}", re.ASCII)
+CREDENTIAL = r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential"
+#: The value assigned to a credential's name, which may have more words after it.
+ASSIGNED = re.compile(rf"(?:{CREDENTIAL})[\s\S]{{0,30}}?[:=]\s*[\"']?([^\s\"']{{8,}})", re.IGNORECASE)
+#: What the text calls a value: a credential (group 1), or something public that looks alike.
+NAME = re.compile(rf"({CREDENTIAL})|sha-?\d|md5|commit|revision|digest|checksum|hash|etag|integrity|uuid|guid|base64", re.IGNORECASE)
+#: How services start the keys that they give out.
+KEY_PREFIX = re.compile(r"A[KS]IA[A-Z0-9]{12}|gh[a-z]_|github_pat_|glpat-|[a-z]k_(live|test)_|sk-|xox[a-z]-|AIza|eyJ|npm_|hf_")
+UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+#: Code or a variable that stands for a value.
+REFERENCE = re.compile(r"[$<{%]|[A-Za-z_][\w.]*[(\[]|[A-Za-z_]+(\.[A-Za-z_]+)+\W*$")
 SAMPLE_PATH = re.compile(r"test|example|sample|doc|demo|fixture", re.IGNORECASE)
 PLACEHOLDER = re.compile(r"x{4}|example|your|changeme|placeholder|dummy|12345", re.IGNORECASE)
 LETTERS = re.compile(r"[a-z]{3,}")
 
-FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "sample_path", "credential_name", "assigned", "quoted", "placeholder")
+FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "sample_path", "credential_name", "assigned", "quoted", "placeholder",
+            "public_name", "key_prefix", "uuid", "reference", "hex", "capitals", "separators")
 
 FINDING = "doc_key long, doc_id long, start int, length int, value_sha256 string, features array<double>"
 
@@ -40,8 +51,8 @@ def _kind(character: str) -> int:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate, in order and without overlaps."""
-    found = [m.span(1) for m in ASSIGNED.finditer(text) if CREDENTIAL_NAME.search(text, max(0, m.start() - 30), m.start())]
-    found += [m.span() for m in RUN.finditer(text) if any(c.isdigit() for c in m.group())]
+    found = [m.span(1) for m in ASSIGNED.finditer(text)]
+    found += [m.span() for m in RUN.finditer(text) if KEY_PREFIX.match(m.group()) or any(c.isdigit() for c in m.group())]
     out: list[tuple[int, int]] = []
     for start, end in sorted(found):
         if not out or start >= out[-1][1]:
@@ -53,6 +64,7 @@ def describe(text: str, start: int, end: int, words: set[str], path: str) -> lis
     """The values of ``FEATURES`` for one candidate; ``words``: other lower-case words of its document."""
     value, before = text[start:end], text[max(0, start - 40) : start]
     kinds = [_kind(c) for c in value]
+    named = [bool(m.group(1)) for m in NAME.finditer(before)][-1:]
     known = sum(len(run) for run in LETTERS.findall(value.lower()) if run in words)
     return [
         float(len(value)),
@@ -61,15 +73,25 @@ def describe(text: str, start: int, end: int, words: set[str], path: str) -> lis
         len(set(value)) / len(value),
         known / len(value),
         float(bool(SAMPLE_PATH.search(path))),
-        float(bool(CREDENTIAL_NAME.search(before))),
+        float(named == [True]),
         float(bool(re.search(r"[:=]\s*[\"']?$", before))),
         float(before.endswith(('"', "'"))),
         float(bool(PLACEHOLDER.search(value))),
+        float(named == [False]),
+        float(bool(KEY_PREFIX.match(value))),
+        float(bool(UUID.fullmatch(value))),
+        float(bool(REFERENCE.match(value))),
+        sum(c in HEX for c in value.lower()) / len(value),
+        kinds.count(1) / len(value),
+        sum(c in "-_/.:" for c in value) / len(value),
     ]
 
 
-def plain_words(text: str) -> set[str]:
-    return set(LETTERS.findall(" ".join(w for w in text.lower().split() if len(w) < 16)))
+def plain_words(text: str, spans: list[tuple[int, int]]) -> set[str]:
+    """Lower-case words of a text outside its candidates, which would otherwise vouch for themselves."""
+    ends = [0, *(end for _, end in spans)]
+    rest = " ".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)], strict=True))
+    return set(LETTERS.findall(" ".join(w for w in rest.lower().split() if len(w) < 16)))
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -89,7 +111,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             found = []
             for key, doc_id, where, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 spans = candidates(text or "")
-                words = plain_words(text) if spans else set()
+                words = plain_words(text, spans) if spans else set()
                 for start, end in spans:
                     features = describe(text, start, end, words, where)
                     digest = hashlib.sha256(text[start:end].encode()).hexdigest()
@@ -107,9 +129,8 @@ def document_key(path: str = "source"):
 def known_findings() -> list[tuple[list[float], float]]:
     """Features and label of the findings that ship with the scan."""
     return [
-        (describe(text, start, end, plain_words(text), ""), float(label))
-        for text, label in labelled_texts()
-        for start, end in candidates(text)
+        (describe(text, start, end, plain_words(text, [(start, end)]), ""), float(label))
+        for text, start, end, label in labelled_texts()
     ]
 
 
