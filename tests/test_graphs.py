@@ -135,6 +135,18 @@ def test_near_duplicates_inside_a_crowded_template(spark):
     assert together >= 4500
 
 
+def test_near_duplicates_hidden_by_their_template(spark):
+    """10,000 texts about 0.7 alike; each has one partner of similarity 0.9, with a token replaced or two added."""
+    shared, rows = [f"shared{i}" for i in range(15)], []
+    for pair in range(5000):
+        own = shared + [f"own{pair}_{i}" for i in range(3)]
+        twins = (own, own + ["x", "y"]) if pair % 2 else (own + ["x", "y"], own + ["x", "z"])
+        rows += [(2 * pair + side, tokens) for side, tokens in enumerate(twins)]
+    df = spark.createDataFrame(rows, "id long, tokens array<string>")
+    got = {r["id"]: r["group_id"] for r in near_duplicate_groups(df).collect()}
+    assert got == {i: i - i % 2 for i in range(10_000)}
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "id long, tokens array<string>")).count() == 0
 
