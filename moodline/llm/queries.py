@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import bpe, license_scan, mixing, quality_model, quality_rules, secret_scan, sharding, simhash, similarity_digest, substring_dedup
+from moodline.llm import bpe, centroid_clustering, collocations, license_scan, mixing, quality_model, quality_rules, secret_scan, sharding, simhash, similarity_digest, substring_dedup
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +105,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     scored = quality_model.score_quality(docs, trained_quality(spark, data_dir)).withColumnRenamed("quality_score", "score")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters, with how close they lie to their centroids."""
+    found, centroids = centroid_clustering.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return centroid_clustering.with_inertia(found.withColumnRenamed("id", "vec_id"), centroids)

@@ -91,7 +91,11 @@ def byte_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array) -> Words:
-    data, at = byte_texts(texts)
+    return words_in(*byte_texts(texts))
+
+
+def words_in(data: np.ndarray, at: np.ndarray) -> Words:
+    """The words of texts given as by ``byte_texts``."""
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(data, at, none, none, np.zeros(len(at), dtype=np.int64))
