@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import bpe, centroid_clustering, collocations, license_scan, mixing, quality_model, quality_rules, secret_scan, sharding, simhash, similarity_digest, substring_dedup
+from moodline.llm import bpe, centroid_clustering, collocations, license_scan, mixing, personal_data as personal, quality_model, quality_rules, secret_scan, sharding, simhash, similarity_digest, substring_dedup
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +116,15 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings in 40 clusters, with how close they lie to their centroids."""
     found, centroids = centroid_clustering.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return centroid_clustering.with_inertia(found.withColumnRenamed("id", "vec_id"), centroids)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind patterns find in each document, and where all of it lies."""
+    found = personal.find_personal_data(documents(spark, data_dir).select("doc_id", "text"))
+    usual = F.filter("personal", lambda s: s["by_pattern"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, digest(places(usual)).alias("base_sha256"), places(F.col("personal")).alias("spans"))
