@@ -5,15 +5,17 @@ cut short at the end of its piece and padded with nulls.  A phrase occurs as
 often as windows begin with it, so one ROLLUP over the padded columns gives the
 counts of all phrases of one to four words, and of all words together.
 
-A phrase is worth counting only if each of its words and neighbouring pairs is
-frequent enough.  A first pass counts those by hash and keeps the frequent ones as a
-bitmap of fixed size, at which windows also end.  Where hashes meet, a window
-stays longer than it needs to be; counts do not change.
+A phrase can only be frequent if its words, pairs and triples of neighbours are.
+Two passes count these by hash, triples only where both pairs are frequent, and
+keep the frequent ones as a bitmap of fixed size.  Windows also end where it has
+no entry.  Where hashes meet, a window stays longer than it needs to be; counts
+do not change.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -52,31 +54,48 @@ def _folded_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray,
     return words, hashes, joined, lang
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """Hash of each word and the next; the last has none and gets 0."""
-    return np.append(mix(hashes[:-1] * _NEXT + hashes[1:]), np.zeros(min(1, len(hashes)), np.uint64))
+def _longer(runs: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of runs of ``size`` words from those one word shorter; the last words have none and get 0."""
+    full = max(0, len(hashes) - size + 1)
+    return np.append(mix(runs[:full] * _NEXT + hashes[size - 1 :]), np.zeros(len(hashes) - full, np.uint64))
 
 
-def frequent_parts(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashes of words and pairs that occur ``least`` times or more in a language."""
+def _in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - MAP_BITS)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
-    def parts(batch: pa.RecordBatch) -> dict:
-        _, hashes, joined, _ = _folded_words(batch)
-        keys, counts = np.unique(np.concatenate([hashes, _pair_hashes(hashes)[joined]]), return_counts=True)
-        return {"part": pa.array(keys.view(np.int64)), "n": pa.array(counts)}
 
-    frequent = map_texts(docs, parts, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("part", 64 - MAP_BITS)
-    places = frequent.groupBy(F.shiftrightunsigned(bit, 6).alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(part, {64 - MAP_BITS}) & 63 as int))")).alias("bits"))
-    found = places.toPandas()
+def _frequent(docs: DataFrame, runs: Callable[[pa.RecordBatch], np.ndarray], least: int) -> np.ndarray:
+    """A bitmap of the hashes that ``runs`` gives ``least`` times or more."""
+
+    def count(batch: pa.RecordBatch) -> dict:
+        keys, counts = np.unique(runs(batch), return_counts=True)
+        return {"run": pa.array(keys.view(np.int64)), "n": pa.array(counts)}
+
+    often = map_texts(docs, count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(run, {64 - MAP_BITS}) & 63 as int))")
+    found = often.groupBy(F.shiftrightunsigned("run", 70 - MAP_BITS).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
     out = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
     out[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return out.view(np.uint64)
 
 
-def _in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - MAP_BITS)
-    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the words, pairs and triples that may occur ``least`` times or more in a language."""
+
+    def words_and_pairs(batch: pa.RecordBatch) -> np.ndarray:
+        _, hashes, joined, _ = _folded_words(batch)
+        return np.concatenate([hashes, _longer(hashes, hashes, 2)[joined]])
+
+    short = _frequent(docs, words_and_pairs, least)
+
+    def triples(batch: pa.RecordBatch) -> np.ndarray:
+        _, hashes, joined, _ = _folded_words(batch)
+        pairs = _longer(hashes, hashes, 2)
+        known = np.append(joined & _in_map(short, pairs), False)
+        return _longer(pairs, hashes, 3)[known[:-1] & known[1:]]
+
+    return short | _frequent(docs, triples, least)
 
 
 def count_windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -85,13 +104,15 @@ def count_windows(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
     def windows(batch: pa.RecordBatch) -> dict:
         words, hashes, joined, lang = _folded_words(batch)
         text, size = words.text_of_word(), len(hashes)
-        more = np.append(joined & _in_map(bitmap, _pair_hashes(hashes)), np.zeros(LONGEST, dtype=bool))
+        pairs, none = _longer(hashes, hashes, 2), np.zeros(LONGEST, dtype=bool)
+        pair = np.append(joined & _in_map(bitmap, pairs), none)
+        triple = np.append(_in_map(bitmap, _longer(pairs, hashes, 3)), none)
         length, going = np.zeros(size, dtype=np.int64), _in_map(bitmap, hashes)
-        keys, after = lang[text], np.append(hashes, np.zeros(LONGEST, np.uint64))
+        keys, after = lang[text], np.append(hashes, none.astype(np.uint64))
         for k in range(LONGEST):
             length += going
             keys = np.where(going, mix(keys * _NEXT + after[k : k + size]), keys)
-            going = going & more[k : k + size]
+            going = going & pair[k : k + size] & (triple[k - 1 : k - 1 + size] if k else True)
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
         data, length = words.data.tobytes(), length[first]
         columns = {}
@@ -147,7 +168,7 @@ def find_collocations(docs: DataFrame, least: int = 30, most: int = 2000) -> Dat
     count, then phrase.  Repeated rows count each time.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    windows = count_windows(texts, frequent_parts(texts, least))
+    windows = count_windows(texts, frequent_runs(texts, least))
     summed = windows.rollup("lang", *COLUMNS).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     # At level 2**k - 1 the last k columns are summed up; padding in the last column left repeats a shorter phrase.
     length = LONGEST - F.length(F.regexp_replace(F.bin("level"), "0", ""))
