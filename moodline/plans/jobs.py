@@ -326,7 +326,7 @@ def missed_message_backfill(
     sentiment (the two cell values).
     """
     base = out_dir or fresh_dir(spark, "missed_messages")
-    cells = read_table(spark, data_dir, "store_cells").where("family = 'cf'")
+    cells = read_table(spark, data_dir, "store_cells", only={"family": ["cf"]})
     stored = cells.groupBy("row_key").agg(
         F.bool_or(F.col("qualifier") == "tweet").alias("has_text"),
         F.bool_or(F.col("qualifier") == "sentiment").alias("has_label"),

@@ -20,7 +20,8 @@ Topics = Iterable[str] | str | None
 
 def load_messages(spark: SparkSession, data_dir: str, topics: Topics) -> DataFrame:
     """Distinct, parsed messages of the listed topics (``None``: all topics)."""
-    records = O.select_topics(read_table(spark, data_dir, "topic_records"), topics)
+    names = O.clean_topics(topics)
+    records = read_table(spark, data_dir, "topic_records", only=None if names is None else {"topic": names})
     return O.parse_messages(O.distinct_messages(records))
 
 

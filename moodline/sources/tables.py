@@ -2,13 +2,20 @@
 
 Each table is one Parquet file (or folder) named ``<table>.parquet`` below a
 data folder.  Reading with the declared schema keeps column pruning and filter
-push-down at the scan; a file whose columns have other types fails the read
-instead of yielding nulls.
+push-down at the scan.  A file whose columns have other types fails the read, and
+so does one that lacks a column which is read; Spark alone would yield nulls.
+
+For a column that a file lacks, Spark's reader fills in the default value of the
+schema.  Here that is a value which no data has, so that the tasks that scan the
+files find the lack themselves, in batches and streams of any size alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_POSTS = T.StructType(
@@ -89,10 +96,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None:
-    """Raise :class:`SchemaMismatch` unless every declared column is present with its type."""
+    """Raise :class:`SchemaMismatch` unless every declared column has its type.
+
+    A lacking column is left to :func:`refuse_lacking_files`, which knows the file.
+    """
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in declared.fields:
+        if field.name not in by_name and _absent(field):
+            continue
         if field.name not in by_name:
             problems.append(f"missing column {field.name}")
         elif by_name[field.name] != field.dataType:
@@ -104,14 +116,57 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+#: By type, a value that stands for a column that a file lacks (a Boolean has none to spare).
+ABSENT = {
+    "string": "'\\u0000absent'",
+    "binary": "X'00616273656E74'",
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "timestamp": "TIMESTAMP'0001-01-01 00:00:00Z'",
+}
+
+
+def _absent(field: T.StructField) -> str | None:
+    return ABSENT.get(field.dataType.simpleString())
+
+
+def with_defaults(declared: T.StructType) -> T.StructType:
+    """The declared schema for the reader, with a default for each column that a file may lack."""
+    fields = []
+    for f in declared.fields:
+        value = _absent(f)
+        fields.append(T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": value, "CURRENT_DEFAULT": value} if value else {}))
+    return T.StructType(fields)
+
+
+def refuse_lacking_files(rows: DataFrame, declared: T.StructType) -> DataFrame:
+    """``rows``, read with :func:`with_defaults`; reading a column that a file lacks fails and names the file."""
+    columns: list[Column] = []
+    for f in declared.fields:
+        column, value = F.col(f.name), _absent(f)
+        if value:
+            said = F.concat(F.lit(f"missing column {f.name} in "), F.col("_metadata.file_path"))
+            column = F.when(column == F.expr(value), F.raise_error(said).cast(f.dataType)).otherwise(column).alias(f.name)
+        columns.append(column)
+    return rows.select(*columns)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, only: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Read table ``name`` below ``base_dir`` with its declared schema.
 
-    The file footers are checked first (metadata only, no data is read); the
-    scan itself then uses the declared schema, so Catalyst prunes columns and
-    pushes filters into the Parquet reader.
+    The types are checked in one file's footer before the read, and in all
+    others as they are scanned.  ``only`` keeps the rows that have one of the listed
+    texts in a column; this filter is pushed into the Parquet reader.
     """
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
     check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(with_defaults(declared)).parquet(path)
+    kept = only or {}
+    for column, values in kept.items():
+        # A file that lacks the column must pass, to be refused below: its statistics say null, its rows the default.
+        rows = rows.where(F.col(column).isNull() | F.col(column).isin(*values) | (F.col(column) == F.expr(ABSENT["string"])))
+    rows = refuse_lacking_files(rows, declared)
+    for column, values in kept.items():
+        rows = rows.where(F.col(column).isin(*values))
+    return rows
