@@ -39,11 +39,15 @@ CAPTURE_TOPIC = "twitter-tag-topic"
 # --- hashtag cells ---------------------------------------------------------------
 
 
-def hashtag_cells(posts: DataFrame, word_weights: DataFrame) -> DataFrame:
-    """Two cells per hashtag occurrence, keyed by SHA-256 of 'post_id:pos'."""
+def hashtag_rows(posts: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """row_key (SHA-256 of 'post_id:pos'), tweet and sentiment of each hashtag occurrence."""
     tags = hashtag_sentiments(posts, word_weights)
-    rows = tags.select(identity_key("post_id", "pos").alias("row_key"), "tweet", "sentiment")
-    return O.to_cells(rows)
+    return tags.select(identity_key("post_id", "pos").alias("row_key"), "tweet", "sentiment")
+
+
+def hashtag_cells(posts: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """Two cells per hashtag occurrence."""
+    return O.to_cells(hashtag_rows(posts, word_weights))
 
 
 def hashtag_sentiment_backfill(
@@ -61,8 +65,8 @@ def hashtag_sentiment_backfill(
 # --- message cells ---------------------------------------------------------------
 
 
-def message_cells(parsed: DataFrame, word_weights: DataFrame) -> DataFrame:
-    """Two cells per ok message: the text as parsed and the label of the text without '#'.
+def message_rows(parsed: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """row_key, tweet (the text as parsed) and sentiment (of the text without '#') of each ok message.
 
     ``parsed`` must be unique on the message identity.  The label is computed on
     a narrow frame and joined back on the identity; both sides keep the
@@ -70,10 +74,14 @@ def message_cells(parsed: DataFrame, word_weights: DataFrame) -> DataFrame:
     """
     ok = O.ok_messages(parsed).select(*O.IDENTITY, "text")
     labels = O.score_messages(ok, word_weights, strip_hashes=True)
-    rows = ok.join(labels, O.IDENTITY).select(
+    return ok.join(labels, O.IDENTITY).select(
         identity_key(*O.IDENTITY).alias("row_key"), F.col("text").alias("tweet"), "sentiment"
     )
-    return O.to_cells(rows)
+
+
+def message_cells(parsed: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """Two cells per ok message."""
+    return O.to_cells(message_rows(parsed, word_weights))
 
 
 def message_sentiment_backfill(

@@ -1,8 +1,8 @@
 """A keyed wide-column table kept as versioned cell files.
 
-Each write is one *batch*: the cells go to ``<table>/batch_id=<n>/`` with
-dynamic partition overwrite, so replaying a batch rewrites exactly its own
-files and never adds cells.  The current value of a cell is its value in the
+Each write is one *batch*: the cells go to ``<table>/batch_id=<n>/``, whose old
+content they replace, so replaying a batch rewrites exactly its own files and
+never adds cells, and a batch without rows leaves none.  The current value of a cell is its value in the
 highest batch that wrote it (the latest write wins), which is how a keyed
 store answers reads.  Earlier versions stay readable.
 """
@@ -16,20 +16,8 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, max_records_per_file: int = 1_000_000) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt of that batch.
-
-    The first write also leaves a batch -1 without rows, so that a table whose
-    batches are all empty can be read.
-    """
-    df.limit(0).write.mode("ignore").parquet(f"{table_dir}/batch_id=-1")
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("batch_id")
-        .parquet(table_dir)
-    )
+    """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt of that batch."""
+    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(f"{table_dir}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
