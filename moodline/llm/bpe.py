@@ -1,15 +1,15 @@
 """BPE encoding that encodes each piece of text once, and decoding.
 
-Texts are cut into content-defined chunks: white space always ends a chunk, and
-in a run of more than ``LONG_RUN`` bytes without white space a rolling hash of
-the last bytes picks further cuts, so equal stretches of different documents
-give equal chunks.  A chunk that a task has met before, in any document, is
-taken from its store instead of being encoded again.
+Texts are cut into content-defined chunks: white space always ends a chunk.  In a
+run of more than ``LONG_RUN`` bytes without white space, a rolling hash of the last
+characters picks further cuts among the places where the tokenizer itself parts
+words, so equal stretches of different documents give equal chunks.  A chunk that a
+task has met before, in any document, is taken from its store instead of being
+encoded again.
 
-Chunks that white space parts are encoded independently by tokenizers that drop
-white space; this is tested when the tokenizer is loaded.  A cut inside a run
-may part what belongs together, so its joins are repaired: neighbours whose ids
-differ from those of the two encoded as one are merged until they agree.
+A tokenizer that drops white space encodes such chunks independently; this is
+tested when it is loaded.  A word that the tokenizer does not part, such as a long
+genetic sequence, is never cut, so no join can disagree.
 
 Most chunks are plain words of Latin letters, digits and punctuation.  Their
 merges are done by ``tiktoken`` from the same vocabulary, which gives the same
@@ -24,6 +24,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ from moodline.llm.text_arrays import add_columns
 #: Bytes up to which a run without white space is one chunk; above the length of any special token.
 LONG_RUN = 256
 
+#: In longer runs, characters before a border that decide whether it is a cut, and how many borders there are for each cut.
+ROLLED, PIECES = 8, 16
+
 #: Chunks that a task keeps; beyond, the store starts anew (a chunk takes about 300 bytes).
 STORE_LIMIT = 200_000
 
@@ -87,6 +91,9 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.plain = _plain_encoder(path)
         self.tokens = [b" " + self.tokenizer.decode([i], skip_special_tokens=False).encode() for i in range(self.tokenizer.get_vocab_size())]
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        #: Tokens that stand for themselves are taken out of a text before anything else.
+        self.special = re.compile(f"({'|'.join(map(re.escape, added))})" if added else "(?!)()")
         self.store: dict[bytes, tuple[bytes, bytes]] = {}
         if self._ids("a1 b. c") != self._ids("a1") + self._ids("b.") + self._ids("c"):
             raise ValueError(f"{path}: its tokens depend on white space, which chunk reuse does not allow")
@@ -99,35 +106,27 @@ class ChunkEncoder:
         decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
         return np.array(ids, dtype="<u4").tobytes(), b" " + decoded.encode() if ids else b""
 
+    def _cut(self, text: str) -> list[str]:
+        """Chunks of a run without white space, in the normal form that the tokenizer compares."""
+        text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        borders = [start for _, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)][1:]
+        cuts = [0, *(at for at in borders if crc32(text[max(0, at - ROLLED) : at].encode()) % PIECES == 0), len(text)]
+        return [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
     def _long_run(self, text: str) -> tuple[bytes, bytes]:
-        """A run without white space: rolling-hash chunks, merged where their joins do not agree."""
-        codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        rolling = codes[3:] + codes[2:-1] * np.uint64(31) + codes[1:-2] * np.uint64(961) + codes[:-3] * np.uint64(29791)
-        marks = np.flatnonzero((rolling * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(57) == 0) + 4
-        cuts = [0]
-        for mark in marks.tolist():
-            if mark - cuts[-1] >= LONG_RUN // 4 and len(text) - mark >= LONG_RUN // 4:
-                cuts.append(mark)
-        chunks = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
-        done: list[int] = []
-        held, held_ids = chunks[0], self._ids(chunks[0])
-        for chunk in chunks[1:]:
-            ids = self._ids(chunk)
-            both = self._ids(held + chunk)
-            if both == held_ids + ids:
-                done += held_ids
-                held, held_ids = chunk, ids
-            else:
-                held, held_ids = held + chunk, both
-        return self._entry(done + held_ids)
+        chunks = [c for i, part in enumerate(self.special.split(text)) for c in ([part] if i % 2 else self._cut(part)) if c]
+        keys = [c.encode() for c in chunks]
+        new = {k: c for k, c in zip(keys, chunks, strict=True) if k not in self.store}
+        encoded = self.tokenizer.encode_batch_fast(list(new.values()), add_special_tokens=False)
+        self.store |= {k: self._entry(e.ids) for k, e in zip(new, encoded, strict=True)}
+        found = [self.store[k] for k in keys]
+        return b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
     def _learn(self, chunks: list[bytes]) -> None:
         rest = []
         for chunk in chunks:
             text = chunk.decode()
-            if len(chunk) > LONG_RUN:
-                self.store[chunk] = self._long_run(text)
-            elif self.plain and PLAIN.fullmatch(text) and "<|" not in text:
+            if self.plain and PLAIN.fullmatch(text) and "<|" not in text:
                 ids = self.plain(text)
                 self.store[chunk] = array("I", ids).tobytes(), b"".join([self.tokens[i] for i in ids])
             else:
@@ -142,8 +141,10 @@ class ChunkEncoder:
         missing = set(chunks).difference(self.store)
         if len(self.store) + len(missing) > STORE_LIMIT:
             self.store, missing = {}, set(chunks)
-        self._learn(list(missing))
-        found = [self.store[c] for c in chunks]
+        long = {c for c in missing if len(c) > LONG_RUN}
+        self._learn(list(missing - long))
+        runs = {c: self._long_run(c.decode()) for c in long}
+        found = [runs[c] if c in runs else self.store[c] for c in chunks]
         return b"".join([f[0] for f in found]), b"".join([f[1] for f in found])[1:]
 
 

@@ -38,7 +38,8 @@ _UPPER = _flags(bytes(range(0x41, 0x5B)))
 _LETTER = _UPPER | _flags(bytes(range(0x61, 0x7B)))
 _DIGIT = _flags(bytes(range(0x30, 0x3A)))
 _MARK = _flags(bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum()))
-_STARTS = _flags(bytes(c for c in range(0x21, 0x100) if not 0x80 <= c < 0xC0))  # white space is left out
+#: Bytes that begin a code point of a word: all but white space and the later bytes of a longer one.
+_STARTS = _flags(bytes(c for c in range(0x100) if not 0x80 <= c < 0xC0 and c not in b" \t\n\v\f\r"))
 
 
 def _owned(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:

@@ -39,3 +39,19 @@ def test_documents(spark, odd):
         assert len(found) == docs.count()
         for text, ids, decoded in found:
             assert (ids, decoded) == expected(text)
+
+
+def test_runs_without_white_space():
+    path, rng = queries.tokenizer_path(), random.Random(6)
+    encoder, expected = ChunkEncoder(path), library(path)
+    passage = "".join(rng.choice("abcdefghij.,-;XYZéß01") for _ in range(5000))
+    calls = []
+    encode = encoder._entry
+    encoder._entry = lambda ids: calls.append(1) or encode(ids)
+    counts = []
+    for text in (passage, "new-start!" + passage + ".and<|endoftext|>end", "gattaca" * 150_000, "7" * 300_000, "é́'s" * 50_000):
+        calls.clear()
+        ids, decoded = encoder.encode(text.encode())
+        assert (np.frombuffer(ids, "<u4").tolist(), decoded.decode()) == expected(text)
+        counts.append(len(calls))
+    assert counts[1] < 10 < counts[0]

@@ -26,7 +26,9 @@ def judged(frame):
 
 
 def test_counts_and_base_rule(spark, odd):
-    for docs in (documents(spark, ODD, extra=True), queries.documents(spark, odd)):
+    # Control characters that are no white space belong to words.
+    rows = [*ODD, (30, "a\x01b \x02 c\x7f \x1c\x85\xa0d")]
+    for docs in (documents(spark, rows, extra=True), queries.documents(spark, odd)):
         found = judged(judge_quality(docs))
         for doc_id, text in docs.select("doc_id", "text").collect():
             row, expected = found[doc_id], plain_counts(text)
