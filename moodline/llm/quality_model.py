@@ -59,11 +59,15 @@ class ClassDensity:
 
 @dataclass(frozen=True)
 class QualityModel:
-    bad: ClassDensity
-    good: ClassDensity
+    bad: ClassDensity | None
+    good: ClassDensity | None
+    #: Share of good documents, which is every document's score where a class has no example.
+    good_share: float = 0.5
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1; higher values mean that label 1 is likelier."""
+        if self.good is None or self.bad is None:
+            return np.full(len(texts), self.good_share)
         rows = features(texts)
         odds = self.good.log_density(rows) - self.bad.log_density(rows)
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
@@ -99,7 +103,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrink: float = 0.1, ridge:
 
     ``docs``: doc_id, text.  ``labels``: doc_id, label (1 good, 0 bad; others
     are left out).  ``shrink``: weight of the pooled covariance in each class's;
-    ``ridge``: weight of the diagonal.  Both classes need a labelled document.
+    ``ridge``: weight of the diagonal.  Where a class has no labelled document,
+    the model gives every text the share of good ones, counting one more of each class.
     """
 
     def measure(batch: pa.RecordBatch) -> dict:
@@ -108,9 +113,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrink: float = 0.1, ridge:
     rows = add_columns(docs.select("doc_id", "text"), measure, "row array<double>").drop("text")
     wanted = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
     moments = _moments(rows.join(wanted, "doc_id").select("label", "row"))
-    if min(n for n, _, _ in moments.values()) < 1:
-        raise ValueError("fit_quality needs labelled documents of both classes")
     total = sum(n for n, _, _ in moments.values())
+    share = (moments[1][0] + 1) / (total + 2)
+    if min(n for n, _, _ in moments.values()) < 1:
+        return QualityModel(None, None, float(share))
     spread = {k: second / n - np.outer(first / n, first / n) for k, (n, first, second) in moments.items()}
     pooled = sum(moments[k][0] / total * spread[k] for k in spread)
     densities = []
@@ -121,7 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrink: float = 0.1, ridge:
         factor = np.linalg.cholesky(covariance)
         offset = np.log(count / total) - np.log(np.diag(factor)).sum()
         densities.append(ClassDensity(first / count, np.linalg.inv(factor), float(offset)))
-    return QualityModel(*densities)
+    return QualityModel(*densities, float(share))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -177,6 +177,17 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         keyed = cut_lineage(split.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """The columns of ``docs`` but text, with fingerprint, ``component`` (never null) and component_id."""
+    marked = cut_lineage(with_fingerprints(docs, shingle).drop("text"))
+    classes = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    links = cut_lineage(near_links(classes, max_distance))
+    linked = connected_components(links).withColumnRenamed("id", "fingerprint")
+    grouped = classes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked.join(grouped.join(named, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Every document's ``fingerprint`` and the smallest ``doc_id`` it is linked to, as ``component_id``.
 
@@ -185,11 +196,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     never names a component unless all its documents lack one.  Output:
     doc_id, fingerprint (signed 64-bit), component_id; one row per input row.
     """
-    marked = cut_lineage(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
-    classes = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    links = cut_lineage(near_links(classes, max_distance))
-    linked = connected_components(links).withColumnRenamed("id", "fingerprint")
-    grouped = classes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    lookup = grouped.join(named, "component").select("fingerprint", "component_id")
-    return marked.join(lookup, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs.select("doc_id", "text"), shingle, max_distance).select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each(docs: DataFrame, key: str, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest doc_id, one without an id only if all lack it.
+
+    ``key`` names a column that is never null and equal only in rows that may stand for each other.
+    """
+    grouped = _grouped(docs.select("doc_id", key, "text"), shingle, max_distance)
+    best = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key)).alias("best"))
+    return docs.join(best.select(f"best.{key}"), key, "left_semi").dropDuplicates([key])

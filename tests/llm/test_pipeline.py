@@ -26,3 +26,14 @@ def test_stages_on_a_table(spark, sf1):
 def test_each_stage_takes_odd_and_no_rows(spark, sf01, stage):
     assert stage(spark, documents(spark, ODD + ODD[:2]), sf01).count() <= 2 * len(ODD) + 4
     assert stage(spark, documents(spark, []), sf01).count() == 0
+
+
+def test_documents_without_an_id_are_kept(spark, sf01):
+    one, two = "alpha beta gamma delta epsilon zeta eta theta", "iota kappa lambda mu nu xi omicron pi rho sigma tau"
+    docs = documents(spark, [(None, one), (None, one), (3, two), (None, two), (2, two), (7, None), (8, "")])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf01)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, one), (2, two), (7, None)]
+    mixed = corpus_pipeline.mix_by_source(spark, kept, sf01).collect()
+    assert {r.text for r in mixed} <= {one, two} and mixed
+    redacted = corpus_pipeline.remove_secrets(spark, kept, sf01)
+    assert redacted.count() == kept.count() == 3

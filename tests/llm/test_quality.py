@@ -67,5 +67,6 @@ def test_model_on_odd_rows(spark):
     assert len(rows) == len(ODD) and all(0 <= r.quality_score <= 1 and r.score == "x" for r in rows)
     assert score_quality(documents(spark, []), model).count() == 0
     assert judge_quality(documents(spark, [])).count() == 0
-    with pytest.raises(ValueError, match="both classes"):
-        fit_quality(documents(spark, good), labels)
+    for rows, share in ((good, 21 / 22), (bad, 1 / 22), ([], 0.5)):
+        model = fit_quality(documents(spark, rows), labels)
+        assert [r.quality_score for r in score_quality(documents(spark, ODD), model).collect()] == pytest.approx([share] * len(ODD))
