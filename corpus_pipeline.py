@@ -1,7 +1,9 @@
 """From raw documents to encoded training text, stage by stage.
 
 Each stage takes (spark, docs, data_dir), where ``docs`` is what the stage before
-it kept, and returns documents again; the last returns them encoded.
+it kept, and returns documents again; the last returns them encoded.  Null texts
+count as empty, columns may all be null, repeated rows count as near duplicates, and
+an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    linked = simhash.near_duplicates(docs, shingle=3, max_distance=3)
-    first = linked.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*DOCUMENT)
+    """Of each group of near duplicates, the document with the smallest id; one without an id if all lack it.
+
+    Documents without words are near duplicates of each other.
+    """
+    keyed = docs.select(*DOCUMENT, secret_scan.document_key().alias("row_key"))
+    return simhash.first_of_each(keyed, "row_key", shingle=3, max_distance=3).select(*DOCUMENT)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +39,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: left out, once or twice."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    taken = docs.join(copies, "doc_id")
+    """Documents as often as the mix takes them: left out, once or twice; those without words are left out."""
+    keyed = docs.select(*DOCUMENT, secret_scan.document_key().alias("row_key"))
+    mixed = mixing.mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies").distinct()
+    taken = keyed.join(copies, "row_key")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT)
 
 
