@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.license_texts import LICENSE_TEXTS
+from moodline.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS
 
-#: A line that only says who holds the copyright.
-COPYRIGHT_LINE = r"^\W*((copyright|\(c\)|©)\s.*|all rights reserved\W*)$"
+#: A line that only says who holds the copyright: a sign, a year, a blank to fill in or a name follows the word.
+COPYRIGHT_LINE = (
+    r"^\W*((?i:copyright|\(c\)|©)\s*((?i:\(c\)|©|copyright)|[\[<{(]|[12]\d{3}\b).*"
+    r"|\([cC]\)\s*[12]\d{3}\b.*|©.*|[Cc]opyright\s+(by\s+)?\p{Lu}.*|(?i:all rights reserved)\W*)$"
+)
 
 #: Spellings that mean the same, applied in this order to text in lower case without punctuation.
 EQUIVALENT = (
@@ -25,10 +28,11 @@ EQUIVALENT = (
     (r"\bcreative commons attribution\b", "cc by"),
     (r"\band or\b", "and"),
     (r"\b(v|ver|version) ?(?=\d)", "version "),
+    (r"\bhttps\b", "http"),
 )
 
 #: No rule above applies to a text that has none of these.
-RULE_PARTS = ("licen", "released", "distributed", "available", "provided", "non infringement", "copyright", "creative commons", "and or")
+RULE_PARTS = ("licen", "released", "distributed", "available", "provided", "non infringement", "copyright", "creative commons", "and or", "https")
 RULE_NUMBER = r"v(er|ersion)? ?\d"
 
 
@@ -37,7 +41,7 @@ def canonical_line(line: Column) -> Column:
     lower = F.lower(line)
     about_rights = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©") | lower.contains("reserved")
     words = F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "))
-    return F.when(about_rights & lower.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(words)
+    return F.when(about_rights & line.rlike(COPYRIGHT_LINE), F.lit("")).otherwise(words)
 
 
 def canonical(text: Column) -> Column:
@@ -63,17 +67,25 @@ def units(rows: DataFrame) -> DataFrame:
     return formed.withColumn("unit", F.explode(F.concat(whole, single))).drop("lines").select("*", "unit.*").drop("unit")
 
 
-def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
+def text_digests(texts: DataFrame) -> DataFrame:
+    """license and the digest of each whole text; ``texts``: license, text."""
+    return units(texts).where("whole_text").select("license", F.sha2(canonical(F.col("form")), 256).alias("digest")).distinct()
+
+
+def find_licenses(
+    docs: DataFrame, known: tuple[tuple[str, str], ...] = LICENSE_TEXTS, known_digests: tuple[tuple[str, str], ...] = LICENSE_DIGESTS
+) -> DataFrame:
     """Documents that are a known licence or have a line that is one.
 
     ``docs``: doc_id, text; other columns are ignored.  ``known``: (licence,
-    text) pairs, a list that fits on the driver.  Output: doc_id, license,
+    text) pairs, a list that fits on the driver; ``known_digests``: the same for
+    long texts, as :func:`text_digests` gives them.  Output: doc_id, license,
     whole_text (the entire text is the licence, not just a line) and mentions
     (rows and lines that say so).  Documents without a match, null and empty
     texts give no rows.
     """
-    digest = F.sha2(canonical(F.col("form")), 256).alias("digest")
-    texts = docs.sparkSession.createDataFrame(list(known), "license string, text string")
-    digests = units(texts).where("whole_text").select("license", digest).distinct()
-    scanned = units(docs.select("doc_id", "text")).select("doc_id", "whole_text", digest)
+    spark = docs.sparkSession
+    digests = text_digests(spark.createDataFrame(list(known), "license string, text string"))
+    digests = digests.unionByName(spark.createDataFrame(list(known_digests), "license string, digest string"))
+    scanned = units(docs.select("doc_id", "text")).select("doc_id", "whole_text", F.sha2(canonical(F.col("form")), 256).alias("digest"))
     return scanned.join(digests, "digest").groupBy("doc_id", "license").agg(F.max("whole_text").alias("whole_text"), F.count("*").alias("mentions"))
