@@ -42,6 +42,10 @@ FORMS = (
                                    "get_<WORD>(<WORD><DIGITS 1>)", "os.environ[<CAPS>]", "${<CAPS>_<CAPS>}", "<<WORD>-<WORD>>", "<WORD>.<WORD>.<WORD>",
                                    "<WORD><WORD>", "<WORD>_<WORD>", "<WORD>-<WORD>,")),
 )
+PATHS = {
+    "settings": ("app/settings.py", ".env", "deploy/config.yaml", "src/server/main.go", "scripts/run.sh", "config/production.json"),
+    "sample": ("tests/test_login.py", "docs/setup.md", "examples/client.js", "demo/config.yaml", "spec/fixtures/user.json", "config.sample.env"),
+}
 CHARACTERS = {"DIGITS": DIGITS, "HEX": HEX, "HEXCAPS": HEX.upper(), "MIXED": MIXED, "BASE64": BASE64, "PASSWORD": PASSWORD, "CODE": CAPITALS + "234567"}
 DRAWN = re.compile(r"<(\w+)((?: \d+)*)>")
 #: Values of each form.
@@ -69,8 +73,12 @@ class Draw:
         return {"WORD": word, "CAPS": word.upper(), "Word": word.capitalize()}[kind]
 
 
-def labelled_texts() -> Iterator[tuple[str, int, int, int]]:
-    """Texts with one value each, where it starts and ends, and 1 if it is a secret, else 0."""
+def labelled_texts() -> Iterator[tuple[str, int, int, int, str]]:
+    """Texts with one value each, where it starts and ends, 1 if it is a secret, else 0, and the path it comes from.
+
+    A value assigned to a credential's name is a sample, not a secret, where the
+    path is that of tests or examples; a key in a service's own form is a secret anywhere.
+    """
     for label, around, names, values in FORMS:
         for value in values:
             for copy in range(COPIES):
@@ -79,4 +87,7 @@ def labelled_texts() -> Iterator[tuple[str, int, int, int]]:
                 drawn = DRAWN.sub(draw.part, value)
                 # Every other text also uses the words elsewhere.
                 after += "\n" + " ".join(WORDS) if copy % 2 else ""
-                yield before + drawn + after, len(before), len(before) + len(drawn), label
+                kind = ("", "settings", "", "sample")[copy % 4]
+                path = draw.one(PATHS[kind]) if kind else ""
+                is_secret = label and not (kind == "sample" and names[0])
+                yield before + drawn + after, len(before), len(before) + len(drawn), int(is_secret), path

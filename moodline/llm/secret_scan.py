@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm.secret_examples import HEX, labelled_texts
+from moodline.llm.text_arrays import free_name
 from moodline.session import cut_lineage
 
 #: A whole run of key-like characters, with the padding of encoded data; the name in ``NAME=value`` is none.
@@ -129,8 +130,8 @@ def document_key(path: str = "source"):
 def known_findings() -> list[tuple[list[float], float]]:
     """Features and label of the findings that ship with the scan."""
     return [
-        (describe(text, start, end, plain_words(text, [(start, end)]), ""), float(label))
-        for text, start, end, label in labelled_texts()
+        (describe(text, start, end, plain_words(text, [(start, end)]), path), float(label))
+        for text, start, end, label, path in labelled_texts()
     ]
 
 
@@ -171,9 +172,10 @@ def scan_secrets(docs: DataFrame, path: str = "source", min_probability: float =
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, path: str = "source", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with the secrets among ``findings`` replaced by ``mark``; all rows and columns stay."""
-    spans = findings.where("is_secret").groupBy(F.col("doc_key").alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spans")
+    key, found = free_name(docs, "secret_key"), free_name(docs, "secret_spans")
+    spans = findings.where("is_secret").groupBy(F.col("doc_key").alias(key)).agg(
+        F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias(found)
     )
-    marked = docs.withColumn("_key", document_key(path)).join(spans, "_key", "left")
-    clean = F.aggregate("_spans", F.col("text"), lambda text, span: F.overlay(text, F.lit(mark), span["start"], span["length"]))
+    marked = docs.withColumn(key, document_key(path)).join(spans, key, "left")
+    clean = F.aggregate(found, F.col("text"), lambda text, span: F.overlay(text, F.lit(mark), span["start"], span["length"]))
     return marked.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.text_arrays import add_columns
+from moodline.llm.text_arrays import add_columns, free_name
 from moodline.session import cut_lineage
 
 _LOWEST = -(1 << 63)
@@ -116,12 +116,13 @@ def shard_by_size(
     within ``tolerance`` of a shard's size of their exact place, or as near as
     single documents allow.  A null doc_id is ordered as the lowest number.
     """
+    hash_, id_, part_, before_ = (free_name(docs, f"shard_{n}") for n in ("hash", "id", "part", "before"))
     key_of = {
-        "_hash": F.xxhash64(F.coalesce("text", F.lit(""))),
-        "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)),
+        hash_: F.xxhash64(F.coalesce("text", F.lit(""))),
+        id_: F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)),
     }
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long")
-    keys = cut_lineage(docs.select(key_of["_hash"].alias("hash"), key_of["_id"].alias("id"), size.alias("size")))
+    keys = cut_lineage(docs.select(key_of[hash_].alias("hash"), key_of[id_].alias("id"), size.alias("size")))
     total = keys.agg(F.sum("size")).first()[0] or 0
     parts = max(8, -(-total // (shards * part_bytes)))
     wanted = [(total * i / (shards * parts), total / shards * (tolerance if i % parts == 0 else 0.25 / parts)) for i in range(1, shards * parts)]
@@ -131,10 +132,10 @@ def shard_by_size(
     first = below[np.arange(len(below)) // parts * parts]
 
     def place(batch: pa.RecordBatch) -> dict:
-        hashes, ids = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("_hash", "_id"))
+        hashes, ids = (batch.column(n).to_numpy(zero_copy_only=False) for n in (hash_, id_))
         part = _places(hashes, ids, edges) - 1
-        return {"_part": pa.array(part, pa.int64()), "_before": pa.array(below[part] - first[part], pa.int64()), "shard": pa.array(part // parts, pa.int32())}
+        return {part_: pa.array(part, pa.int64()), before_: pa.array(below[part] - first[part], pa.int64()), "shard": pa.array(part // parts, pa.int32())}
 
-    placed = add_columns(docs.drop("slot").withColumns(key_of), place, "_part long, _before long, shard int")
-    in_part = F.row_number().over(Window.partitionBy("_part").orderBy("_hash", "_id"))
-    return placed.withColumn("slot", F.col("_before") + in_part - 1).drop("_hash", "_id", "_part", "_before")
+    placed = add_columns(docs.drop("slot").withColumns(key_of), place, f"{part_} long, {before_} long, shard int")
+    in_part = F.row_number().over(Window.partitionBy(part_).orderBy(hash_, id_))
+    return placed.withColumn("slot", F.col(before_) + in_part - 1).drop(hash_, id_, part_, before_)

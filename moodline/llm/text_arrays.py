@@ -173,16 +173,24 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema
     return docs.mapInArrow(run, schema)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", finish: Callable[[], None] | None = None
 ) -> DataFrame:
     """``docs`` with the columns that ``compute`` derives, one value per row.
 
-    A column of ``docs`` that has the name of a new one gives way to it.
+    A column of ``docs`` that has the name of a new one, in any letter case, gives way to it.
     ``finish`` is called at the end of each task.
     """
     new = StructType.fromDDL(schema)
-    old = [f for f in docs.schema if f.name not in new.names]
+    old = [f for f in docs.schema if f.name.lower() not in {n.lower() for n in new.names}]
     kept = [f.name for f in old]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
