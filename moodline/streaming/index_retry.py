@@ -106,6 +106,7 @@ def index_retry_stream(
     transport gets a chunk with doc_id, index_name, body, the message's identity
     and ``attempts`` (this one included), and returns an error or None for each.
     A refused document waits at least ``wait_seconds`` and holds up no other.
+    ``buckets`` (by default the cluster's cores) is fixed by a checkpoint's first run.
     Open attempts are part of the checkpoint, and a document sent again within
     ``remember_days`` counts as the same.  Output: doc_id, result ('created' or
     'failed') and attempts; :func:`read_outcomes` also has the last errors.
@@ -127,7 +128,7 @@ def index_retry_stream(
     first = start_foreach_batch(stream, write_documents, join_path(base, "checkpoint", "documents"), trigger)
     if until_idle:
         finish(first)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or spark.sparkContext.defaultParallelism
     # A batch of documents that is written again has new files with the same rows.
     landed = spark.readStream.schema(f"{DOCUMENT}, batch_id long").option("ignoreMissingFiles", "true").parquet(documents).drop("batch_id")
     sender = SendWithRetries(make_transport, most_attempts, int(1000 * wait_seconds), remember_days * 86_400_000)
@@ -136,12 +137,16 @@ def index_retry_stream(
     def write_outcomes(batch: DataFrame, batch_id: int) -> None:
         keyed_table.write_batch(batch, outcomes, batch_id)
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    # A query keeps the settings that it starts with; each bucket's state has a task of its own.
+    own = {STATE_STORE: ROCKSDB, "spark.sql.shuffle.partitions": str(buckets)}
+    before = {name: spark.conf.get(name) for name in own}
+    for name, value in own.items():
+        spark.conf.set(name, value)
     try:
         second = start_foreach_batch(results, write_outcomes, join_path(base, "checkpoint", "sending"), trigger)
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
     def all_ended() -> bool:
         known = keyed_table.read_batches(spark, documents).select("doc_id").distinct()
