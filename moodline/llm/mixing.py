@@ -30,29 +30,40 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def number_sources(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``turn``: each source's number from 0, by code point, null last.
+
+    Sources are numbered inside ranges of names, and each range goes on where the ones before it end.
+    """
+    name = [F.col("source").isNull(), F.col("source")]
+    ranged = cut_lineage(sizes.repartitionByRange(*name).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*name))
+    return ranged.join(starts, "range").withColumn("turn", F.col("before") + place - 1).drop("range", "before")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_copies: int) -> DataFrame:
     """Each source's ``target``: its weight's part of ``share`` times all words.
 
     ``sizes``: source, source_size.  Sources take ``weights`` in turn, by code
     point, null last.  No target exceeds ``max_copies`` times the source's
-    size: filling sources in order of size per weight finds those that reach
-    that limit, and the rest share what these leave.
+    size: what a source can't take goes to the others by weight, again and again
+    until no other one is above its limit.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), "source")
-    turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn.cast("int") + 1)
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), F.pmod("turn", F.lit(len(weights))).cast("int") + 1)
     full = F.col("source_size") * F.lit(float(max_copies))
-    rows = sizes.withColumn("weight", weight).withColumn("full", full)
-    order = Window.orderBy(F.col("full") / F.col("weight"), F.col("source").isNull(), "source")
-    before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.lit(float(share)) * F.sum("source_size").over(whole)
-    level = (budget - F.coalesce(F.sum("full").over(before), F.lit(0.0))) / F.sum("weight").over(rest)
-    rows = rows.select("*", budget.alias("budget"), (level * F.col("weight") >= F.col("full")).alias("is_full"))
-    left = F.col("budget") - F.sum(F.when(F.col("is_full"), F.col("full")).otherwise(0.0)).over(whole)
-    shared = F.sum(F.when(~F.col("is_full"), F.col("weight"))).over(whole)
-    target = F.when(F.col("is_full"), F.col("full")).otherwise(left * F.col("weight") / shared)
-    return rows.select("source", "source_size", target.alias("target"))
+    rows = cut_lineage(number_sources(sizes).select("source", "source_size", weight.alias("weight"), full.alias("full")))
+    budget = share * (rows.agg(F.sum("source_size")).first()[0] or 0)
+    level, full_before = 0.0, -1
+    while True:  # words for each unit of weight; it only rises, and so does the number of full sources
+        is_full = F.col("full") <= F.lit(level) * F.col("weight")
+        held = F.coalesce(F.sum(F.when(is_full, F.col("full"))), F.lit(0.0))
+        n_full, filled, open_weight = rows.agg(F.count_if(is_full), held, F.sum(F.when(~is_full, F.col("weight")))).first()
+        if n_full == full_before or not open_weight:
+            break
+        level, full_before = (budget - filled) / open_weight, n_full
+    return rows.select("source", "source_size", F.least("full", F.lit(level) * F.col("weight")).alias("target"))
 
 
 def _pass_words(state: Column, doc: Column) -> Column:

@@ -1,25 +1,26 @@
 """Shards of near equal size by histogram sort.
 
 Documents are ordered by a hash of their text and then by id, so that equal
-texts lie side by side.  Boundaries between shards are found by counting: each
-round counts the exact bytes and rows below candidate keys in all partitions,
-and keeps the candidates that enclose a wanted boundary, until every boundary is
-within tolerance or no document lies between its two candidates.  Only then the
-documents themselves move, once.
-
-Shards are cut further into parts of ``part_bytes`` in the same search, so that
-no task has to sort a whole shard; the counts below a part's boundary also give
-its documents their places in the shard.
+texts share a shard or lie in neighbouring ones.  Boundaries between shards are
+found by counting: each round counts the exact bytes and rows below candidate
+keys in all partitions, and keeps the candidates that enclose a wanted boundary,
+until every boundary is within tolerance or no document lies between its two
+candidates.  Only then the documents themselves move, once.
+
+The search knows the boundaries of shards only, whatever the input's size.  For
+their places in a shard, documents are dealt into parts of about ``part_bytes``
+by another hash, so that no task has to sort a whole shard; parts are counted
+first, and each begins where the ones before it end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm.text_arrays import add_columns, free_name
@@ -74,8 +75,8 @@ def _count_below(keys: DataFrame, bounds: list[tuple[int, int]]) -> list[tuple[i
     return [tuple(x) for x in np.cumsum(table, axis=0)[:-1].tolist()]
 
 
-def find_boundaries(keys: DataFrame, wanted: list[tuple[float, float]]) -> list[tuple[tuple[int, int], int]]:
-    """For each wanted (bytes below, tolerance), in ascending order: a key and the exact rows below it.
+def find_boundaries(keys: DataFrame, wanted: list[tuple[float, float]]) -> list[tuple[int, int]]:
+    """For each wanted (bytes below, tolerance), in ascending order: the key that the next part starts with.
 
     ``keys``: hash, id, size (longs, none null), at least one row.
     """
@@ -102,7 +103,7 @@ def find_boundaries(keys: DataFrame, wanted: list[tuple[float, float]]) -> list[
             place = int(np.searchsorted(below, wanted[at][0], side="right"))
             open_at[at] = known[min(place, len(known) - 1) - 1], known[min(place, len(known) - 1)]
     end = ((1 << 63) - 1, (1 << 63) - 1)
-    return [(end if found[at] == space.ids << 64 else space.key(found[at]), counted[found[at]][1]) for at in range(len(wanted))]
+    return [end if found[at] == space.ids << 64 else space.key(found[at]) for at in range(len(wanted))]
 
 
 def shard_by_size(
@@ -124,18 +125,31 @@ def shard_by_size(
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long")
     keys = cut_lineage(docs.select(key_of[hash_].alias("hash"), key_of[id_].alias("id"), size.alias("size")))
     total = keys.agg(F.sum("size")).first()[0] or 0
+    wanted = [(total * i / shards, total / shards * tolerance) for i in range(1, shards)]
+    edges = find_boundaries(keys, wanted) if total else []
     parts = max(8, -(-total // (shards * part_bytes)))
-    wanted = [(total * i / (shards * parts), total / shards * (tolerance if i % parts == 0 else 0.25 / parts)) for i in range(1, shards * parts)]
-    bounds = [((_LOWEST, _LOWEST), 0), *(find_boundaries(keys, wanted) if total else [])]
-    edges = [key for key, _ in bounds]
-    below = np.array([rows for _, rows in bounds], dtype=np.int64)
-    first = below[np.arange(len(below)) // parts * parts]
-
-    def place(batch: pa.RecordBatch) -> dict:
-        hashes, ids = (batch.column(n).to_numpy(zero_copy_only=False) for n in (hash_, id_))
-        part = _places(hashes, ids, edges) - 1
-        return {part_: pa.array(part, pa.int64()), before_: pa.array(below[part] - first[part], pa.int64()), "shard": pa.array(part // parts, pa.int32())}
-
-    placed = add_columns(docs.drop("slot").withColumns(key_of), place, f"{part_} long, {before_} long, shard int")
-    in_part = F.row_number().over(Window.partitionBy(part_).orderBy(hash_, id_))
-    return placed.withColumn("slot", F.col(before_) + in_part - 1).drop(hash_, id_, part_, before_)
+
+    def shard_of(hashes: str, ids: str) -> Callable[[pa.RecordBatch], dict]:
+        def place(batch: pa.RecordBatch) -> dict:
+            key = (batch.column(n).to_numpy(zero_copy_only=False) for n in (hashes, ids))
+            return {"shard": pa.array(_places(*key, edges), pa.int32())}
+
+        return place
+
+    def part_of(hashes: str, ids: str) -> Column:
+        return F.pmod(F.xxhash64(hashes, ids), F.lit(parts))
+
+    def place_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"part": batch.column("part")} | shard_of("hash", "id")(batch))
+
+    in_parts = keys.select("hash", "id", part_of("hash", "id").alias("part")).mapInArrow(place_keys, "part long, shard int")
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counted = in_parts.groupBy("shard", "part").count()
+    starts = counted.select("shard", F.col("part").alias(part_), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before_))
+
+    placed = add_columns(docs.drop("slot").withColumns(key_of), shard_of(hash_, id_), "shard int")
+    placed = placed.withColumn(part_, part_of(hash_, id_)).join(starts.hint("shuffle_hash"), ["shard", part_])
+    in_part = F.row_number().over(Window.partitionBy("shard", part_).orderBy(hash_, id_))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*kept, "shard", (F.col(before_) + in_part - 1).alias("slot"))
