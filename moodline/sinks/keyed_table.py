@@ -5,19 +5,28 @@ content they replace, so replaying a batch rewrites exactly its own files and
 never adds cells, and a batch without rows leaves none.  The current value of a cell is its value in the
 highest batch that wrote it (the latest write wins), which is how a keyed
 store answers reads.  Earlier versions stay readable.
+
+Single keys are found without reading the table (:func:`read_keys`): each file
+of a batch has a Bloom filter of its row keys, and compaction lays rows out by
+key, so that a key lies in one narrow range of one file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_KEY = ["row_key", "family", "qualifier"]
+#: Parquet settings for lookups by row key; filters take the size that a file's number of keys needs.
+LOOKUP_OPTIONS = {"parquet.bloom.filter.enabled#row_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, max_records_per_file: int = 1_000_000) -> None:
     """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier attempt of that batch."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(f"{table_dir}/batch_id={int(batch_id)}")
+    writer = df.write.mode("overwrite").options(**LOOKUP_OPTIONS).option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(f"{table_dir}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -33,14 +42,14 @@ def current(df: DataFrame, key: list[str], order_col: str = "batch_id") -> DataF
 
 
 def compact(spark: SparkSession, table_dir: str, new_dir: str, key: list[str]) -> None:
-    """Write the current rows of a table as one batch of a new table, which then replaces it.
+    """Write the current rows of a table, sorted by key, as one batch of a new table, which then replaces it.
 
     The batch keeps the number of the latest one, so that a stream goes on
     writing to the new table.  The old table stays as it is.
     """
     rows = read_batches(spark, table_dir)
     latest = rows.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
-    write_batch(current(rows, key), new_dir, latest)
+    write_batch(current(rows, key).repartitionByRange(*key).sortWithinPartitions(*key), new_dir, latest)
 
 
 def read_current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -48,6 +57,16 @@ def read_current_cells(spark: SparkSession, table_dir: str) -> DataFrame:
     return current(read_batches(spark, table_dir).select(*CELL_KEY, "value", "batch_id"), CELL_KEY)
 
 
+def read_keys(spark: SparkSession, table_dir: str, row_keys: Iterable[str]) -> DataFrame:
+    """Current cells of a few row keys: row_key, family, qualifier, value.
+
+    Files are skipped for up to ``spark.sql.parquet.pushdown.inFilterThreshold``
+    keys a call (10 by default); more keys are found as well, by reading more.
+    """
+    rows = read_batches(spark, table_dir).where(F.col("row_key").isin(list(row_keys)))
+    return current(rows.select(*CELL_KEY, "value", "batch_id"), CELL_KEY)
+
+
 def read_current_rows(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame:
     """Current rows of a keyed table whose rows (not cells) are written per batch."""
     return current(read_batches(spark, table_dir), key)
