@@ -83,7 +83,8 @@ def pagerank(
     ``nodes``: id.  ``edges``: src, dst, weight (summed per pair, src != dst).
     Rank of dangling nodes is spread uniformly.  Output: id, rank (sums to 1).
 
-    Edge weights are normalised once and stay partitioned by ``src``.  A round
+    Edge weights are normalised once and kept partitioned and sorted by ``src``,
+    so that rounds move ranks to them and never the edges.  A round
     is one join (the current ranks, partitioned by id, with their out-edges)
     and one aggregation per node over the node's own row (with its old rank)
     and its incoming contributions; the aggregation's partial step absorbs
@@ -99,18 +100,20 @@ def pagerank(
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
     norm = cut_lineage(norm)
     parts = _partitions_for(nodes.sparkSession, n + norm.count())
-    norm = cut_lineage(norm.repartition(parts, "src"))
+    norm = norm.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     )
-    ranks = cut_lineage(ranks.repartition(parts, "id"))
-    ranks = _pagerank_rounds(ranks, norm, n, damping, tol, max_iter, cut_every)
-    return ranks.select("id", "rank")
+    ranks = cut_lineage(ranks)
+    try:
+        return _pagerank_rounds(ranks, norm, parts, n, damping, tol, max_iter, cut_every).select("id", "rank")
+    finally:
+        norm.unpersist()
 
 
 def _pagerank_rounds(
-    ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float, max_iter: int, cut_every: int
+    ranks: DataFrame, norm: DataFrame, parts: int, n: int, damping: float, tol: float, max_iter: int, cut_every: int
 ) -> DataFrame:
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     teleport, held = (1.0 - damping) / n, None
@@ -118,7 +121,8 @@ def _pagerank_rounds(
     for it in range(max_iter):
         # The ranks are referenced once per round (a left join from each node to
         # its out-edges), so the plan grows linearly between lineage cuts.
-        joined = ranks.join(norm, ranks["id"] == norm["src"], "left")
+        placed = ranks.repartition(parts, "id")
+        joined = placed.join(norm, placed["id"] == norm["src"], "left")
         roles = F.array(
             F.struct(F.col("id"), F.col("has_out"), F.col("rank").alias("old"), F.lit(0.0).alias("c")),
             F.struct(F.col("dst").alias("id"), null_bool.alias("has_out"), null_double.alias("old"),

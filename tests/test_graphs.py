@@ -201,3 +201,21 @@ def test_thread_sentiment_matches_brute_force(spark, odd):
         r.root_post_id: (r.posts, r.max_depth, r.root_class, round(r.mean_class, 9), r.negative_replies, r.positive_replies)
         for r in got.itertuples()
     } == exp
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark, monkeypatch):
+    seen = []
+
+    def rounds(ranks, norm, *others):
+        norm.count()
+        seen.append(shuffles(norm.groupBy("src").count()) - shuffles(norm))
+        return ranks
+
+    monkeypatch.setattr(G, "_pagerank_rounds", rounds)
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "src long, dst long, weight double")
+    G.pagerank(spark.range(1, 4), edges)
+    assert seen == [0]
