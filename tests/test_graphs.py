@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 import brute
 from conftest import posts_pd
 from moodline.operators import graph as G
-from moodline.operators.near_dup import near_duplicate_groups
+from moodline.operators.near_dup import minhash_signature, near_duplicate_groups
 from moodline.operators.sessions import sessions
 from moodline.plans import graphs as Q
 
@@ -207,6 +208,15 @@ def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
 
+def test_signatures_are_computed_without_a_shuffle(spark):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "c"])], "id long, tokens array<string>")
+    signatures = minhash_signature(sets, 3)
+    assert shuffles(signatures) == 0
+    each = sets.selectExpr("id", "explode(tokens) AS t").groupBy("id")
+    expected = each.agg(*[F.min(F.xxhash64(F.lit(i), "t")) for i in range(3)])
+    assert sorted(signatures.collect()) == sorted(expected.collect())
+
+
 def test_pagerank_rounds_leave_the_edges_in_place(spark, monkeypatch):
     seen = []
 
