@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from moodline.functions.text import is_hashtag, space_words, strip_first_char, tag_key
 
 
-def distinct_posts(feed_posts: DataFrame, *columns: str) -> DataFrame:
+def distinct_posts(feed_posts: DataFrame, *columns: str, spread: int | None = None) -> DataFrame:
     """One row per ``post_id`` with the named ``columns`` (all, when none is named).
 
     Redeliveries are identical copies, so posts are distinct rows: a hash
     aggregation without a sort, and filters on any column move below the
     shuffle.  The result stays hash-partitioned on ``post_id`` for every later
     per-post step.
+
+    ``spread`` is for steps that make many rows of a post: it gives that many
+    partitions for each one that the input is read in, so that they keep their
+    size as the table grows.
     """
     wanted = feed_posts.select(*dict.fromkeys(["post_id", *columns])) if columns else feed_posts
-    return wanted.repartition("post_id").distinct()
+    if spread is None:
+        return wanted.repartition("post_id").distinct()
+    return wanted.repartition(spread * max(1, feed_posts.rdd.getNumPartitions()), "post_id").distinct()
 
 
 def post_words(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

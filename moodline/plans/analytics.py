@@ -111,8 +111,8 @@ def reply_sentiment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- token reports ---------------------------------------------------------------------
 
 
-def _tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    sentences = S.split_sentences(load_posts(spark, data_dir, *keep, "text"), ["post_id", *keep])
+def _tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), spread: int | None = None) -> DataFrame:
+    sentences = S.split_sentences(load_posts(spark, data_dir, *keep, "text", spread=spread), ["post_id", *keep])
     return S.tokenize_sentences(sentences, ["post_id", *keep])
 
 
@@ -129,7 +129,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_token_frequency(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens missing from the word list: rank, token, occurrences, posts."""
-    tokens = _tokens(spark, data_dir)
+    # A task holds every pair of a token and a post of its partition, so partitions must stay small.
+    tokens = _tokens(spark, data_dir, spread=16)
     words = S.scoring_words(load_word_weights(spark, data_dir)).select(F.col("word").alias("token"))
     unknown = tokens.join(words, "token", "left_anti")
     # Per (token, post) first: collapses repeats inside a post before the per-token shuffle.

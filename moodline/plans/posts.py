@@ -18,9 +18,9 @@ from moodline.plans.scoring_sql import (
 from moodline.sources import read_table
 
 
-def load_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def load_posts(spark: SparkSession, data_dir: str, *columns: str, spread: int | None = None) -> DataFrame:
     """Distinct posts of ``feed_posts`` with ``post_id`` and the named columns (all, when none is named)."""
-    return P.distinct_posts(read_table(spark, data_dir, "feed_posts"), *columns)
+    return P.distinct_posts(read_table(spark, data_dir, "feed_posts"), *columns, spread=spread)
 
 
 def load_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from moodline.plans import analytics as A
 from moodline.plans import jobs as J
 from moodline.plans import ratings as R
 from moodline.plans import store as ST
+from moodline.plans.posts import load_posts
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +161,25 @@ def test_token_reports(spark, odd):
     assert list(got.posts) == [len(posts[k]) for k in ranked]
 
 
+def test_token_counts_use_more_partitions_for_a_larger_table(spark, sf001, monkeypatch):
+    parts = []
+
+    def counted(*args, **kwargs):
+        posts = load_posts(*args, **kwargs)
+        parts.append(posts.rdd.getNumPartitions())
+        return posts
+
+    monkeypatch.setattr(A, "load_posts", counted)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        whole = A.unknown_token_frequency(spark, sf001).collect()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")  # as if the table had more files
+        split = A.unknown_token_frequency(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert parts[1] >= 2 * parts[0] and whole == split
+
+
 def test_repeated_texts(spark, odd):
     import regex
 
