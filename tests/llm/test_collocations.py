@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from rows import ODD, documents
 
 from moodline.llm import queries
-from moodline.llm.collocations import find_collocations
+from moodline.llm.collocations import count_windows, find_collocations, frequent_runs
 
 
 def brute_force(rows, least, most):
@@ -59,3 +59,16 @@ def test_language_and_text_may_be_missing(spark):
     rows = [(None, "red wine"), ("und", "Red wine"), ("en", None), (None, "red wine, red"), ("en", "")]
     found = find_collocations(spark.createDataFrame(rows, "lang string, text string"), least=3).collect()
     assert [tuple(r) for r in found] == [("und", 1, "red wine", 3, 4, 3, 7, 857142)]
+
+
+def test_windows_end_before_a_rare_run_of_four(spark):
+    rows = [("en", "a b  c"), ("en", "b c\td")] * 5 + [("en", "a b c d")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    windows = count_windows(docs, frequent_runs(docs, 5)).groupBy("run").sum("n").collect()
+    assert {tuple(r) for r in windows} == {("a b c", 6), ("b c", 5), ("b c d", 6), ("c", 5), ("c d", 6), ("d", 6)}
+
+
+def test_frequent_runs_do_not_depend_on_when_tasks_send_them(spark, sf001):
+    docs = queries.documents(spark, sf001).select("lang", "text")
+    at_once = frequent_runs(docs, 30)
+    assert at_once.any() and (at_once == frequent_runs(docs, 30, hold=1000)).all()
